@@ -1,0 +1,246 @@
+"""Plain SQL statements of what the stay, dimension and fact operators compute.
+
+They run on any SQL engine that has the source tables as views (tests use an
+in-process DuckDB) and state each result independently of the Spark plans:
+correlated subqueries instead of block-partitioned windows, global numbering
+instead of range-partitioned keys.
+"""
+
+# Encounter ids with exactly one distinct row.
+STAYS_CTE = """
+enc AS (SELECT DISTINCT * FROM encounters),
+stays AS (
+  SELECT e.* FROM enc e
+  JOIN (SELECT encounter_id FROM enc GROUP BY encounter_id HAVING count(*) = 1) u USING (encounter_id)
+)"""
+
+DIM_DATE_OBSERVED_SQL = """
+WITH d AS (
+  SELECT admit_date AS date_value FROM encounters WHERE admit_date IS NOT NULL
+  UNION SELECT discharge_date FROM encounters WHERE discharge_date IS NOT NULL
+)
+SELECT CAST(year(date_value) * 10000 + month(date_value) * 100 + day(date_value) AS INTEGER) AS date_key,
+       date_value,
+       CAST(year(date_value) AS INTEGER) AS calendar_year,
+       CAST(quarter(date_value) AS INTEGER) AS calendar_quarter,
+       CAST(month(date_value) AS INTEGER) AS month_number,
+       monthname(date_value) AS month_name,
+       CAST(day(date_value) AS INTEGER) AS day_of_month
+FROM d
+"""
+
+CALENDAR_DAYS_SQL = """
+WITH b AS (
+  SELECT least(min(admit_date), min(discharge_date)) AS lo, greatest(max(admit_date), max(discharge_date)) AS hi
+  FROM encounters
+),
+days AS (SELECT CAST(g.d AS DATE) AS date_value FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d))
+SELECT date_value,
+       CAST(year(date_value) * 10000 + month(date_value) * 100 + day(date_value) AS INTEGER) AS date_key,
+       CAST(year(date_value) AS INTEGER) AS calendar_year,
+       CAST(quarter(date_value) AS INTEGER) AS calendar_quarter,
+       CAST(month(date_value) AS INTEGER) AS month_number,
+       monthname(date_value) AS month_name,
+       left(monthname(date_value), 3) AS month_short,
+       strftime(date_value, '%Y-%m') AS year_month,
+       CAST(day(date_value) AS INTEGER) AS day_of_month
+FROM days
+"""
+
+
+def _numbered_dimension(table: str, key: str, surrogate: str, attributes: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM {table}),
+u AS (SELECT * FROM r WHERE {key} IN (SELECT {key} FROM r GROUP BY {key} HAVING count(*) = 1))
+SELECT CAST(row_number() OVER (ORDER BY {key}) AS BIGINT) AS {surrogate}, {key}, {attributes} FROM u
+"""
+
+
+DIM_PATIENT_SQL = _numbered_dimension(
+    "patients", "patient_id", "patient_key", "mrn, birth_date, gender, insurance_type, zip_code"
+)
+DIM_FACILITY_SQL = _numbered_dimension("facilities", "facility_id", "facility_key", "facility_name, region")
+DIM_DEPARTMENT_SQL = _numbered_dimension(
+    "departments", "department_id", "department_key", "facility_id, department_name, department_type, bed_count"
+)
+
+DIM_DIAGNOSIS_PRIMARY_SQL = """
+WITH p AS (
+  SELECT DISTINCT icd10_code, diagnosis_description FROM diagnoses WHERE is_primary AND icd10_code IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY icd10_code, diagnosis_description NULLS FIRST) AS BIGINT) AS diagnosis_key,
+       icd10_code, diagnosis_description
+FROM p
+"""
+
+DIM_DIAGNOSIS_ALL_SQL = """
+WITH c AS (
+  SELECT icd10_code, max(diagnosis_description) AS diagnosis_description
+  FROM diagnoses WHERE icd10_code IS NOT NULL GROUP BY icd10_code
+)
+SELECT CAST(row_number() OVER (ORDER BY icd10_code) AS BIGINT) AS diagnosis_key, icd10_code, diagnosis_description
+FROM c
+"""
+
+STAY_MEASURES_SQL = f"""
+WITH {STAYS_CTE}
+SELECT encounter_id,
+       CAST(discharge_date - admit_date AS INTEGER) AS length_of_stay_days,
+       1 AS encounter_count,
+       CASE WHEN discharge_date IS NOT NULL THEN 1 ELSE 0 END AS discharge_count,
+       CASE WHEN discharge_date IS NOT NULL THEN 1 ELSE 0 END AS index_discharge_flag
+FROM stays
+"""
+
+NEXT_ADMISSION_SQL = f"""
+WITH {STAYS_CTE},
+dated AS (SELECT * FROM stays WHERE admit_date IS NOT NULL),
+seq AS (
+  SELECT *,
+    lead(encounter_id) OVER (PARTITION BY patient_id ORDER BY admit_date, encounter_id) AS next_encounter_id,
+    lead(admit_date) OVER (PARTITION BY patient_id ORDER BY admit_date, encounter_id) AS next_admit_date
+  FROM dated
+)
+SELECT encounter_id, patient_id, admit_date, discharge_date, next_encounter_id, next_admit_date,
+       CAST(next_admit_date - discharge_date AS INTEGER) AS days_to_next
+FROM seq
+"""
+
+READMISSION_FLAGS_NEXT_SQL = f"""
+WITH n AS ({NEXT_ADMISSION_SQL})
+SELECT encounter_id, patient_id, discharge_date,
+  CASE WHEN discharge_date IS NOT NULL AND next_admit_date > discharge_date
+            AND next_admit_date <= discharge_date + 30 THEN 1 ELSE 0 END AS readmission_30d_flag
+FROM n
+"""
+
+READMISSION_FLAGS_ANY_SQL = f"""
+WITH {STAYS_CTE},
+dated AS (SELECT * FROM stays WHERE admit_date IS NOT NULL),
+f AS (
+  SELECT s.encounter_id, s.patient_id, s.discharge_date,
+    (SELECT min(o.admit_date) FROM dated o
+      WHERE o.patient_id = s.patient_id AND o.admit_date > s.discharge_date
+        AND o.admit_date <= s.discharge_date + 30) AS first_readmit_date
+  FROM dated s
+)
+SELECT encounter_id, patient_id, discharge_date, first_readmit_date,
+       CASE WHEN first_readmit_date IS NOT NULL THEN 1 ELSE 0 END AS readmission_30d_flag
+FROM f
+"""
+
+READMISSION_RULE_GAP_SQL = f"""
+WITH a AS ({READMISSION_FLAGS_ANY_SQL}), n AS ({READMISSION_FLAGS_NEXT_SQL}), x AS ({NEXT_ADMISSION_SQL})
+SELECT a.encounter_id, a.patient_id, a.discharge_date, x.next_admit_date, a.first_readmit_date
+FROM a JOIN n USING (encounter_id) JOIN x USING (encounter_id)
+WHERE a.readmission_30d_flag = 1 AND n.readmission_30d_flag = 0
+"""
+
+PRIMARY_DIAGNOSIS_SQL = f"""
+WITH {STAYS_CTE},
+p AS (
+  SELECT encounter_id, count(*) AS n, max(icd10_code) AS c, max(diagnosis_description) AS d
+  FROM (SELECT DISTINCT * FROM diagnoses WHERE is_primary) GROUP BY encounter_id
+)
+SELECT s.encounter_id, CAST(coalesce(p.n, 0) AS BIGINT) AS primary_rows,
+       CASE WHEN p.n = 1 THEN p.c END AS icd10_code,
+       CASE WHEN p.n = 1 THEN p.d END AS diagnosis_description
+FROM stays s LEFT JOIN p USING (encounter_id)
+"""
+
+INPATIENT_STAYS_SQL = f"""
+WITH {STAYS_CTE},
+dr AS (SELECT DISTINCT * FROM departments),
+dep AS (SELECT * FROM dr WHERE department_id IN (SELECT department_id FROM dr GROUP BY 1 HAVING count(*) = 1))
+SELECT encounter_id, patient_id, facility_id, department_id, admit_date, discharge_date,
+       admission_type, discharge_disposition
+FROM stays
+WHERE department_id IN (SELECT department_id FROM dep WHERE department_type = 'Inpatient')
+"""
+
+CARE_EPISODES_SQL = f"""
+WITH {STAYS_CTE},
+dated AS (SELECT * FROM stays WHERE admit_date IS NOT NULL),
+m AS (
+  SELECT *, max(coalesce(discharge_date, DATE '9999-12-31')) OVER (
+      PARTITION BY patient_id ORDER BY admit_date, encounter_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_reach
+  FROM dated
+),
+t AS (
+  SELECT *, sum(CASE WHEN prev_reach IS NULL OR admit_date > prev_reach THEN 1 ELSE 0 END) OVER (
+      PARTITION BY patient_id ORDER BY admit_date, encounter_id ROWS UNBOUNDED PRECEDING) AS ep
+  FROM m
+)
+SELECT arg_min(encounter_id, (admit_date, encounter_id)) AS first_encounter_id, patient_id,
+       min(admit_date) AS episode_start,
+       CASE WHEN count(*) FILTER (WHERE discharge_date IS NULL) > 0 THEN NULL ELSE max(discharge_date) END
+         AS episode_end,
+       count(*) AS stays
+FROM t GROUP BY patient_id, ep
+"""
+
+# Usable dimension rows and the fact under the any-admission rule.
+FACT_CTES = f"""
+{STAYS_CTE},
+dp AS ({DIM_PATIENT_SQL}),
+df AS ({DIM_FACILITY_SQL}),
+dd AS ({DIM_DEPARTMENT_SQL}),
+dx AS ({DIM_DIAGNOSIS_PRIMARY_SQL}),
+pr AS (
+  SELECT encounter_id, count(*) AS n, max(icd10_code) AS c, max(diagnosis_description) AS d
+  FROM (SELECT DISTINCT * FROM diagnoses WHERE is_primary) GROUP BY encounter_id
+),
+fs AS (
+  SELECT s.*, dp.patient_key, dp.birth_date, dp.gender, dp.insurance_type, dp.zip_code,
+         df.facility_key, df.facility_name, df.region,
+         dd.department_key, dd.department_name, dd.department_type,
+         CASE WHEN pr.n = 1 THEN pr.c END AS icd10_code,
+         CASE WHEN pr.n = 1 THEN pr.d END AS diagnosis_description
+  FROM stays s
+  JOIN dp USING (patient_id) JOIN df USING (facility_id) JOIN dd USING (department_id)
+  LEFT JOIN pr USING (encounter_id)
+),
+aged AS (
+  SELECT fs.*, dx.diagnosis_key,
+    year(admit_date) - year(birth_date)
+      - CASE WHEN month(birth_date) * 100 + day(birth_date) > month(admit_date) * 100 + day(admit_date)
+             THEN 1 ELSE 0 END AS age
+  FROM fs LEFT JOIN dx ON dx.icd10_code = fs.icd10_code
+    AND dx.diagnosis_description IS NOT DISTINCT FROM fs.diagnosis_description
+),
+wide AS (
+  SELECT a.*,
+    CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 34 THEN '18-34'
+         WHEN age BETWEEN 35 AND 49 THEN '35-49' WHEN age BETWEEN 50 AND 64 THEN '50-64'
+         WHEN age >= 65 THEN '65+' END AS age_group,
+    CAST(discharge_date - admit_date AS INTEGER) AS length_of_stay_days,
+    1 AS encounter_count,
+    CASE WHEN discharge_date IS NOT NULL THEN 1 ELSE 0 END AS discharge_count,
+    CASE WHEN discharge_date IS NOT NULL THEN 1 ELSE 0 END AS index_discharge_flag,
+    CASE WHEN discharge_date IS NOT NULL AND EXISTS (
+      SELECT 1 FROM fs o WHERE o.patient_id = a.patient_id AND o.admit_date > a.discharge_date
+        AND o.admit_date <= a.discharge_date + 30) THEN 1 ELSE 0 END AS readmission_30d_flag
+  FROM aged a
+)"""
+
+FACT_ENCOUNTER_OUTCOMES_SQL = f"""
+WITH {FACT_CTES}
+SELECT encounter_id, patient_key,
+  CAST(year(admit_date) * 10000 + month(admit_date) * 100 + day(admit_date) AS INTEGER) AS admit_date_key,
+  CAST(year(discharge_date) * 10000 + month(discharge_date) * 100 + day(discharge_date) AS INTEGER)
+    AS discharge_date_key,
+  facility_key, department_key, diagnosis_key, age_group, admit_date, discharge_date, length_of_stay_days,
+  encounter_count, discharge_count, index_discharge_flag, readmission_30d_flag,
+  readmission_30d_flag AS readmission_count_30d
+FROM wide
+"""
+
+STAR_VIEW_SQL = f"""
+WITH {FACT_CTES}
+SELECT encounter_id, admit_date, discharge_date, facility_name, region, department_name, department_type,
+  CASE WHEN diagnosis_key IS NOT NULL THEN icd10_code END AS icd10_code,
+  CASE WHEN diagnosis_key IS NOT NULL THEN diagnosis_description END AS diagnosis_description, age_group, gender, insurance_type, zip_code, length_of_stay_days,
+  discharge_count, readmission_30d_flag
+FROM wide
+"""
