@@ -15,7 +15,9 @@ from staylens.operators import episodes
 from staylens.operators.diagnoses import primary_diagnosis as _primary_diagnosis
 from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
-from staylens.plans import metrics, reports
+from staylens.operators import quality
+from staylens.plans import jobs, metrics, reports
+from staylens.sources.sinks import scratch_target
 from staylens.sources.tables import Tables
 
 
@@ -279,3 +281,72 @@ def star_row_counts(spark, source_dir):
     for piece in counts[1:]:
         out = out.unionByName(piece)
     return out
+
+
+# Data quality and profiles ---------------------------------------------------
+def _sources(spark, source_dir):
+    return Tables(spark, source_dir).sources()
+
+
+def quality_report(spark, source_dir):
+    return quality.quality_report(_sources(spark, source_dir))
+
+
+def check_not_null(spark, source_dir):
+    return quality.check_not_null(_sources(spark, source_dir))
+
+
+def check_unique_keys(spark, source_dir):
+    return quality.check_unique_keys(_sources(spark, source_dir))
+
+
+def check_foreign_keys(spark, source_dir):
+    return quality.check_foreign_keys(_sources(spark, source_dir))
+
+
+def check_lengths(spark, source_dir):
+    return quality.check_lengths(_sources(spark, source_dir))
+
+
+def check_primary_diagnosis(spark, source_dir):
+    return quality.check_primary_diagnosis(_sources(spark, source_dir))
+
+
+def check_row_rules(spark, source_dir):
+    return quality.check_row_rules(_sources(spark, source_dir))
+
+
+def profile_joins(spark, source_dir):
+    return quality.profile_joins(_sources(spark, source_dir))
+
+
+def profile_sources(spark, source_dir):
+    return quality.profile_sources(_sources(spark, source_dir))
+
+
+def source_row_counts(spark, source_dir):
+    return quality.source_row_counts(_sources(spark, source_dir))
+
+
+# Publishing jobs -----------------------------------------------------------------
+def load_sources(spark, source_dir, target: str | None = None):
+    """Validate the sources and publish all five under ``target`` or none.
+
+    Without a target the job writes into a fresh folder of the shared
+    checkpoint location.
+    """
+    return jobs.load_sources(_sources(spark, source_dir), target or scratch_target(spark, "sources"))
+
+
+def build_star_rebuild(spark, source_dir, target: str | None = None, reset: bool = False):
+    return jobs.build_star_rebuild(_sources(spark, source_dir), target or scratch_target(spark, "star"), reset)
+
+
+def build_star_upsert(spark, source_dir, target: str | None = None):
+    return jobs.build_star_upsert(_sources(spark, source_dir), target or scratch_target(spark, "star-snapshot"))
+
+
+def build_star_insert_missing(spark, source_dir, target: str | None = None):
+    return jobs.build_star_insert_missing(
+        _sources(spark, source_dir), target or scratch_target(spark, "star-append")
+    )
