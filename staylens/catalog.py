@@ -15,9 +15,9 @@ from staylens.operators import episodes
 from staylens.operators.diagnoses import primary_diagnosis as _primary_diagnosis
 from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
-from staylens.operators import quality
+from staylens.operators import corpus, quality
 from staylens.plans import jobs, metrics, reports
-from staylens.sources.sinks import scratch_target
+from staylens.sources.sinks import publish, scratch_target
 from staylens.sources.tables import Tables
 
 
@@ -350,3 +350,59 @@ def build_star_insert_missing(spark, source_dir, target: str | None = None):
     return jobs.build_star_insert_missing(
         _sources(spark, source_dir), target or scratch_target(spark, "star-append")
     )
+
+
+# Replies and scripts ---------------------------------------------------------
+def response_text(spark, source_dir):
+    return corpus.response_text(Tables(spark, source_dir)["agent_replies"])
+
+
+def split_sections(spark, source_dir):
+    return corpus.split_sections(response_text(spark, source_dir))
+
+
+def extract_sql(spark, source_dir):
+    return corpus.extract_sql(response_text(spark, source_dir))
+
+
+def generate_scripts_from_replies(spark, source_dir, target: str | None = None):
+    """Write one script per successful reply and the failed replies with their
+    error to separate tables; returns all replies with script or error."""
+    scripts = corpus.assemble_scripts(extract_sql(spark, source_dir))
+    target = target or scratch_target(spark, "scripts")
+    publish(
+        {
+            "generated_scripts": scripts.where(F.col("error").isNull()).select("reply_id", "script"),
+            "failed_replies": scripts.where(F.col("error").isNotNull()).select("reply_id", "error"),
+        },
+        target,
+        reset=True,
+    )
+    return scripts
+
+
+def split_batches(spark, source_dir):
+    return corpus.split_batches(Tables(spark, source_dir)["sql_scripts"])
+
+
+def split_statements(spark, source_dir):
+    return corpus.split_statements(Tables(spark, source_dir)["sql_scripts"])
+
+
+def audit_sql_scripts(spark, source_dir, target: str | None = None):
+    """Write the audit table and a run queue holding only the allowed scripts."""
+    scripts = Tables(spark, source_dir)["sql_scripts"]
+    audited = corpus.audit_scripts(scripts)
+    target = target or scratch_target(spark, "audit")
+    queue = scripts.join(audited.where("execution_allowed").select("script_id"), "script_id", "left_semi")
+    publish({"script_audit": audited, "run_queue": queue}, target, reset=True)
+    return audited
+
+
+def audit_rule_summary(spark, source_dir):
+    return corpus.audit_rule_summary(corpus.audit_scripts(Tables(spark, source_dir)["sql_scripts"]))
+
+
+def replies_to_audit(spark, source_dir):
+    generated = corpus.assemble_scripts(extract_sql(spark, source_dir))
+    return corpus.replies_to_audit(Tables(spark, source_dir)["sql_scripts"], generated)
