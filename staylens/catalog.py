@@ -17,6 +17,7 @@ from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators import corpus, quality
 from staylens.plans import jobs, metrics, reports
+from staylens.sources import feed
 from staylens.sources.sinks import publish, scratch_target
 from staylens.sources.tables import Tables
 
@@ -406,3 +407,26 @@ def audit_rule_summary(spark, source_dir):
 def replies_to_audit(spark, source_dir):
     generated = corpus.assemble_scripts(extract_sql(spark, source_dir))
     return corpus.replies_to_audit(Tables(spark, source_dir)["sql_scripts"], generated)
+
+
+# Delivery feed -----------------------------------------------------------------
+def parse_encounter_feed(spark, source_dir):
+    return feed.parse_encounter_feed(Tables(spark, source_dir)["encounter_feed"])
+
+
+def quarantine_feed_lines(spark, source_dir, target: str | None = None):
+    """List unloadable feed lines and write them to their own table."""
+    bad = feed.quarantine_feed_lines(Tables(spark, source_dir)["encounter_feed"])
+    publish({"quarantined_lines": bad}, target or scratch_target(spark, "quarantine"), reset=True)
+    return bad
+
+
+def feed_delivery_summary(spark, source_dir):
+    return feed.feed_delivery_summary(Tables(spark, source_dir)["encounter_feed"])
+
+
+def refresh_encounters_from_feed(spark, source_dir, target: str | None = None):
+    tables = Tables(spark, source_dir)
+    return jobs.refresh_encounters_from_feed(
+        tables["encounters"], tables["encounter_feed"], target or scratch_target(spark, "encounters")
+    )

@@ -148,3 +148,36 @@ def build_star_insert_missing(sources: dict[str, DataFrame], target: str) -> Dat
             tables[name] = df
     run = publish(tables, target, reset=True, order=list(tables))
     return spark.read.parquet(snapshot_path(target, run, "fact_encounter_outcomes"))
+
+
+def refresh_encounters_from_feed(encounters: DataFrame, feed: DataFrame, target: str) -> DataFrame:
+    """Upsert the parsed feed into encounters and publish the result as a new snapshot.
+
+    The target keeps the state, the ledger of applied deliveries and the ids
+    held out of the base for conflicting rows. A rerun applies only deliveries
+    missing from the ledger; because the merge keeps the line with the largest
+    order key, a rerun without new deliveries, or after a stop, changes nothing.
+    """
+    from staylens.plans import refresh
+    from staylens.sources.feed import DELIVERY
+
+    spark = encounters.sparkSession
+    lines = refresh.applicable_lines(feed)
+    if current_run(spark, target) is not None:
+        state = read_published(spark, target, "encounters_state")
+        ledger = read_published(spark, target, "applied_deliveries")
+        lines = lines.join(ledger, DELIVERY, "left_anti")
+        ledger = ledger.unionByName(lines.select(*DELIVERY).distinct())
+    else:
+        state = refresh.base_state(encounters)
+        ledger = lines.select(*DELIVERY).distinct()
+    run = publish(
+        {
+            "encounters_state": refresh.merge_state(state, lines),
+            "applied_deliveries": ledger,
+            "quarantined_ids": refresh.conflicting_ids(encounters),
+        },
+        target,
+        reset=True,
+    )
+    return spark.read.parquet(snapshot_path(target, run, "encounters_state")).select(*refresh.OUTPUT_COLUMNS)
