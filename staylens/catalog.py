@@ -15,7 +15,7 @@ from staylens.operators import episodes
 from staylens.operators.diagnoses import primary_diagnosis as _primary_diagnosis
 from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
-from staylens.operators import corpus, quality
+from staylens.operators import approximate, corpus, identity, quality, risk
 from staylens.plans import jobs, metrics, reports
 from staylens.sources import feed
 from staylens.sources.sinks import publish, scratch_target
@@ -430,3 +430,25 @@ def refresh_encounters_from_feed(spark, source_dir, target: str | None = None):
     return jobs.refresh_encounters_from_feed(
         tables["encounters"], tables["encounter_feed"], target or scratch_target(spark, "encounters")
     )
+
+
+# Sketches, identities and risk ---------------------------------------------------
+def approx_distinct_patients(spark, source_dir):
+    return approximate.approx_distinct_patients(Tables(spark, source_dir)["encounters"])
+
+
+def approx_los_quantiles(spark, source_dir):
+    stays = _stays(spark, source_dir)
+    return approximate.approx_los_quantiles(episodes.with_stay_measures(stays))
+
+
+def approx_top_primary_codes(spark, source_dir, k: int = 20):
+    return approximate.top_primary_codes(Tables(spark, source_dir)["diagnoses"], k)
+
+
+def patient_identity_clusters(spark, source_dir):
+    return identity.patient_identity_clusters(Tables(spark, source_dir)["patients"])
+
+
+def readmission_risk_scores(spark, source_dir):
+    return risk.readmission_risk_scores(_star(spark, source_dir).wide)
