@@ -244,3 +244,91 @@ SELECT encounter_id, admit_date, discharge_date, facility_name, region, departme
   discharge_count, readmission_30d_flag
 FROM wide
 """
+
+# Data-quality listings -----------------------------------------------------
+
+CHECK_PRIMARY_DIAGNOSIS_SQL = """
+WITH s AS (SELECT DISTINCT encounter_id FROM encounters),
+d AS (SELECT DISTINCT * FROM diagnoses),
+c AS (SELECT encounter_id, count(*) FILTER (WHERE is_primary) AS p, count(*) AS n FROM d GROUP BY 1)
+SELECT s.encounter_id, coalesce(c.p, 0) AS primary_rows, coalesce(c.n, 0) AS diagnosis_rows,
+  CASE WHEN coalesce(c.p, 0) = 0 THEN 'none' ELSE 'several' END AS problem
+FROM s LEFT JOIN c USING (encounter_id) WHERE coalesce(c.p, 0) <> 1
+"""
+
+CHECK_ROW_RULES_SQL = """
+WITH b AS (SELECT patient_id, max(birth_date) AS born FROM patients GROUP BY 1),
+r AS (
+  SELECT e.encounter_id, 'discharge_before_admit' AS rule FROM encounters e WHERE e.discharge_date < e.admit_date
+  UNION ALL
+  SELECT e.encounter_id, 'admit_before_birth' FROM encounters e JOIN b USING (patient_id) WHERE b.born > e.admit_date
+  UNION ALL
+  SELECT e.encounter_id, 'unaccepted_admission_type' FROM encounters e
+  WHERE e.admission_type IS NOT NULL
+    AND e.admission_type NOT IN ('Emergency', 'Elective', 'Urgent', 'Newborn', 'Trauma'))
+SELECT encounter_id, rule, count(*) AS rows FROM r GROUP BY 1, 2
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'departments.facility_id' AS relation, CAST(facility_id AS VARCHAR) AS missing_value, count(*) AS child_rows
+FROM departments WHERE facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM facilities
+  WHERE facility_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'encounters.patient_id', patient_id, count(*) FROM encounters
+WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'encounters.facility_id', CAST(facility_id AS VARCHAR), count(*) FROM encounters
+WHERE facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM facilities WHERE facility_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'encounters.department_id', CAST(department_id AS VARCHAR), count(*) FROM encounters
+WHERE department_id IS NOT NULL
+  AND department_id NOT IN (SELECT department_id FROM departments WHERE department_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'diagnoses.encounter_id', encounter_id, count(*) FROM diagnoses
+WHERE encounter_id IS NOT NULL
+  AND encounter_id NOT IN (SELECT encounter_id FROM encounters WHERE encounter_id IS NOT NULL)
+GROUP BY 2
+"""
+
+
+def _unique_branch(table: str, key_sql: str, group_cols: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {key_sql} AS key_value, sum(n) AS row_count, count(*) AS distinct_rows,
+  count(*) > 1 AS conflicting
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY {group_cols} HAVING sum(n) > 1"""
+
+
+CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
+    [
+        _unique_branch("facilities", "CAST(facility_id AS VARCHAR)", "facility_id"),
+        _unique_branch("departments", "CAST(department_id AS VARCHAR)", "department_id"),
+        _unique_branch("patients", "patient_id", "patient_id"),
+        _unique_branch("encounters", "encounter_id", "encounter_id"),
+        _unique_branch(
+            "diagnoses",
+            "encounter_id || '#' || CAST(diagnosis_sequence AS VARCHAR)",
+            "encounter_id, diagnosis_sequence",
+        ),
+    ]
+)
+
+
+def _source_counts(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table})) AS distinct_keys"""
+
+
+SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    [
+        _source_counts("facilities", "facility_id"),
+        _source_counts("departments", "department_id"),
+        _source_counts("patients", "patient_id"),
+        _source_counts("encounters", "encounter_id"),
+        _source_counts("diagnoses", "encounter_id, diagnosis_sequence"),
+    ]
+)
