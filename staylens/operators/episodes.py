@@ -136,15 +136,27 @@ def with_readmission_any(
         raise ValueError("block_days must be positive")
     reach = math.ceil(days / block_days)
     probe_block = F.coalesce(date_bucket(discharge, block_days), date_bucket(admit, block_days), F.lit(0))
-    probes = stays.withColumns({"_at": F.col(discharge), "_kind": F.lit(1), "_blk": probe_block})
     admit_block = date_bucket(admit, block_days)
-    admits = stays.where(F.col(admit).isNotNull()).select(
+    # One pass over the stays: each row yields its discharge probe and one copy
+    # of its admission per block whose probes can reach it. Admission copies
+    # keep only the partition and sort keys, so they add little to the shuffle.
+    events = F.array(
+        F.struct(F.lit(1).alias("_kind"), F.col(discharge).alias("_at"), probe_block.alias("_blk")),
+        *[
+            F.struct(F.lit(0).alias("_kind"), F.col(admit).alias("_at"), (admit_block - F.lit(j)).alias("_blk"))
+            for j in range(reach + 1)
+        ],
+    )
+    events = F.filter(events, lambda e: (e["_kind"] == 1) | e["_at"].isNotNull())
+    payload = [c for c in stays.columns if c != patient]
+    exploded = stays.select(patient, *payload, F.inline(events))
+    merged = exploded.select(
         patient,
-        F.col(admit).alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.explode(F.sequence(admit_block - F.lit(reach), admit_block)).alias("_blk"),
+        "_kind",
+        "_at",
+        "_blk",
+        *[F.when(F.col("_kind") == 1, F.col(c)).alias(c) for c in payload],
     )
-    merged = probes.unionByName(admits, allowMissingColumns=True)
     stream = (
         Window.partitionBy(patient, "_blk")
         .orderBy(F.col("_at").desc_nulls_last(), F.col("_kind").desc())
