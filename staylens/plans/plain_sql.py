@@ -1,10 +1,10 @@
 """Plain SQL statements of the metrics and report pages, over the source views.
 
-Each builds on the fact statement of ``staylens.operators.reference_sql`` and
+Each builds on the fact statement of ``staylens.operators.plain_sql`` and
 states the page's grouping directly, one section per UNION ALL branch.
 """
 
-from staylens.operators.reference_sql import FACT_CTES, STAYS_CTE
+from staylens.operators.plain_sql import FACT_CTES, STAYS_CTE
 
 _FACT = f"WITH {FACT_CTES}, fact AS (SELECT * FROM wide)"
 _STAR = f"""WITH {FACT_CTES}, star AS (

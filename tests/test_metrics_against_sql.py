@@ -3,7 +3,7 @@
 import pytest
 
 from staylens import catalog
-from staylens.plans import reference_sql as ref
+from staylens.plans import plain_sql as ref
 from tests.conftest import assert_same_rows, duck
 
 CASES = {

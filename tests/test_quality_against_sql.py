@@ -5,7 +5,7 @@ import os
 import pytest
 
 from staylens import catalog
-from staylens.operators import reference_sql as ref
+from staylens.operators import plain_sql as ref
 from tests.conftest import DATA_DIR, assert_same_rows, duck
 
 CASES = {
