@@ -208,28 +208,58 @@ def inpatient_stays(stays: DataFrame, departments: DataFrame, department_type: s
     return stays.join(scope.select("department_id"), "department_id", "left_semi").select(*stays.columns)
 
 
-def care_episodes(stays: DataFrame) -> DataFrame:
+def care_episodes(stays: DataFrame, block_days: int = 92) -> DataFrame:
     """Chain each patient's transfers and overlapping stays into episodes.
 
     A stay joins the current episode when it is admitted on or before the latest
     discharge so far (an open stay reaches forever); otherwise it starts one.
     Because an episode ends before the next one starts, the running maximum over
     all earlier stays of the patient equals the one over the current episode.
+
+    Both running values (latest discharge, last episode start) are computed
+    inside (patient, block of days) partitions and completed with the value
+    carried from earlier blocks, taken from one row per (patient, block). The
+    final per-episode aggregate combines partial counts map-side, so even one
+    endless episode of a hot patient is not gathered into one task.
     """
-    dated = stays.where(F.col("admit_date").isNotNull())
-    order = Window.partitionBy("patient_id").orderBy("admit_date", "encounter_id")
+    patient = "patient_id"
     reach = F.coalesce(F.col("discharge_date"), F.lit("9999-12-31").cast("date"))
-    prev_reach = F.max(reach).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = dated.withColumn("_prev", prev_reach).withColumn(
-        "_start", F.col("_prev").isNull() | (F.col("admit_date") > F.col("_prev"))
-    )
-    episode_no = F.sum(F.col("_start").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    tagged = starts.withColumn("_episode", episode_no)
-    return tagged.groupBy("patient_id", "_episode").agg(
-        F.min_by("encounter_id", F.struct("admit_date", "encounter_id")).alias("first_encounter_id"),
-        F.min("admit_date").alias("episode_start"),
-        F.when(F.count_if(F.col("discharge_date").isNull()) > 0, None)
-        .otherwise(F.max("discharge_date"))
-        .alias("episode_end"),
+    staged = stays.where(F.col("admit_date").isNotNull()).withColumns(
+        {"_blk": date_bucket("admit_date", block_days), "_reach": reach}
+    )
+    in_block = Window.partitionBy(patient, "_blk").orderBy("admit_date", "encounter_id")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(patient).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_prev_in", F.max("_reach").over(before))
+    carried = (
+        staged.groupBy(patient, "_blk")
+        .agg(F.max("_reach").alias("_bmax"))
+        .select(patient, "_blk", F.max("_bmax").over(earlier_blocks).alias("_carry"))
+    )
+    staged = staged.join(carried, [patient, "_blk"], "left")
+    prev = F.greatest(F.col("_prev_in"), F.col("_carry"))
+    start_key = F.when(
+        prev.isNull() | (F.col("admit_date") > prev), F.struct(F.col("admit_date").alias("d"), F.col("encounter_id").alias("id"))
+    )
+    staged = staged.withColumn("_start", start_key).withColumn(
+        "_last_in", F.last("_start", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    carried_start = (
+        staged.groupBy(patient, "_blk")
+        .agg(F.max("_start").alias("_blast"))
+        .select(patient, "_blk", F.last("_blast", ignorenulls=True).over(earlier_blocks).alias("_cstart"))
+    )
+    tagged = staged.join(carried_start, [patient, "_blk"], "left").withColumn(
+        "_episode", F.coalesce(F.col("_last_in"), F.col("_cstart"))
+    )
+    return tagged.groupBy(patient, "_episode").agg(
+        F.count_if(F.col("discharge_date").isNull()).alias("_open"),
+        F.max("discharge_date").alias("_end"),
         F.count(F.lit(1)).alias("stays"),
-    ).select("first_encounter_id", "patient_id", "episode_start", "episode_end", "stays")
+    ).select(
+        F.col("_episode.id").alias("first_encounter_id"),
+        patient,
+        F.col("_episode.d").alias("episode_start"),
+        F.when(F.col("_open") == 0, F.col("_end")).alias("episode_end"),
+        "stays",
+    )

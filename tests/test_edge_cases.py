@@ -101,8 +101,38 @@ def test_keys_do_not_depend_on_partitioning(spark):
     assert (c[0], c[1]) == (41, 1037)
 
 
-def test_care_episodes(spark):
+@pytest.mark.parametrize("block_days", [1, 7, 92])
+def test_care_episodes(spark, block_days):
     rows = [("1", "P", d("01-01"), d("01-05")), ("2", "P", d("01-05"), d("01-08")), ("3", "P", d("01-20"), None),
             ("4", "P", d("03-01"), d("03-02")), ("5", "Q", d("01-01"), d("01-02"))]
-    got = sorted(tuple(r) for r in episodes.care_episodes(spark.createDataFrame(rows, SCHEMA)).collect())
+    got = sorted(tuple(r) for r in episodes.care_episodes(spark.createDataFrame(rows, SCHEMA), block_days).collect())
     assert got == [("1", "P", d("01-01"), d("01-08"), 2), ("3", "P", d("01-20"), None, 2), ("5", "Q", d("01-01"), d("01-02"), 1)]
+
+
+def test_care_episodes_across_blocks_match_single_window(spark):
+    start = dt.date(2022, 1, 1)
+    rows = []
+    for i in range(120):
+        a = start + dt.timedelta(days=(i * 37) % 700)
+        length = (i * 13) % 25
+        rows.append((f"E{i:04d}", f"P{i % 3}", a, None if i % 41 == 0 else a + dt.timedelta(days=length)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = {}
+    for p in {r[1] for r in rows}:
+        mine = sorted((r for r in rows if r[1] == p), key=lambda r: (r[2], r[0]))
+        reach, ep = None, None
+        for eid, _, a, dis in mine:
+            if reach is None or a > reach:
+                ep = eid
+                want[ep] = [eid, p, a, dis, 1, dis is None]
+                reach = dis or dt.date.max
+            else:
+                w = want[ep]
+                w[4] += 1
+                w[5] = w[5] or dis is None
+                w[3] = None if w[5] else max(w[3], dis)
+                reach = max(reach, dis or dt.date.max)
+    expected = sorted((w[0], w[1], w[2], w[3], w[4]) for w in want.values())
+    for block_days in (5, 31, 400):
+        got = sorted(tuple(r) for r in episodes.care_episodes(df, block_days).collect())
+        assert got == expected, block_days
