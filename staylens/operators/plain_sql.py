@@ -332,3 +332,126 @@ SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
         _source_counts("diagnoses", "encounter_id, diagnosis_sequence"),
     ]
 )
+
+# Column rules and profiles -----------------------------------------------------
+# (table, column, type) of every source column, and the declared widths.
+_COLUMNS = (
+    ("facilities", "facility_id", "n"), ("facilities", "facility_name", "s"), ("facilities", "region", "s"),
+    ("departments", "department_id", "n"), ("departments", "facility_id", "n"),
+    ("departments", "department_name", "s"), ("departments", "department_type", "s"),
+    ("departments", "bed_count", "n"),
+    ("patients", "patient_id", "s"), ("patients", "mrn", "s"), ("patients", "birth_date", "n"),
+    ("patients", "gender", "s"), ("patients", "insurance_type", "s"), ("patients", "zip_code", "s"),
+    ("encounters", "encounter_id", "s"), ("encounters", "patient_id", "s"), ("encounters", "facility_id", "n"),
+    ("encounters", "department_id", "n"), ("encounters", "admit_date", "n"), ("encounters", "discharge_date", "n"),
+    ("encounters", "admission_type", "s"), ("encounters", "discharge_disposition", "s"),
+    ("diagnoses", "encounter_id", "s"), ("diagnoses", "diagnosis_sequence", "n"), ("diagnoses", "icd10_code", "s"),
+    ("diagnoses", "diagnosis_description", "s"), ("diagnoses", "is_primary", "n"),
+)
+_WIDTHS = {
+    "facility_name": 100, "region": 50, "department_name": 100, "department_type": 50, "patient_id": 20,
+    "mrn": 20, "gender": 1, "insurance_type": 50, "zip_code": 10, "encounter_id": 20, "admission_type": 20,
+    "discharge_disposition": 50, "icd10_code": 10, "diagnosis_description": 200,
+}
+_ROW_KEY = {
+    "facilities": "CAST(facility_id AS VARCHAR)",
+    "departments": "CAST(department_id AS VARCHAR)",
+    "patients": "patient_id",
+    "encounters": "encounter_id",
+    "diagnoses": "encounter_id || '#' || CAST(diagnosis_sequence AS VARCHAR)",
+}
+
+
+def _profile_branch(table: str, column: str, kind: str) -> str:
+    if kind == "s":
+        extra = (f"count(*) FILTER (WHERE regexp_matches({column}, '^\\s*$')) AS empty_count, "
+                 f"CAST(min(length({column})) AS INTEGER) AS min_length, "
+                 f"CAST(max(length({column})) AS INTEGER) AS max_length")
+    else:
+        extra = "0 AS empty_count, CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count, {extra} "
+            f"FROM {table}")
+
+
+PROFILE_SOURCES_SQL = "\nUNION ALL\n".join(_profile_branch(t, c, k) for t, c, k in _COLUMNS)
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_ROW_KEY[t]} AS row_key, count(*) AS null_rows "
+    f"FROM {t} WHERE {c} IS NULL GROUP BY 3"
+    for t, c, _ in _COLUMNS
+    if (t, c) != ("encounters", "discharge_date")
+)
+
+CHECK_LENGTHS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INTEGER) AS value_length, "
+    f"{_WIDTHS[c]} AS width, count(*) AS rows FROM {t} WHERE length({c}) > {_WIDTHS[c]} GROUP BY {c}"
+    for t, c, k in _COLUMNS
+    if k == "s"
+)
+
+_RELATIONS = (
+    ("departments", "facility_id", "facilities", "facility_id"),
+    ("encounters", "patient_id", "patients", "patient_id"),
+    ("encounters", "facility_id", "facilities", "facility_id"),
+    ("encounters", "department_id", "departments", "department_id"),
+    ("diagnoses", "encounter_id", "encounters", "encounter_id"),
+)
+
+
+def _join_profile(child: str, col: str, parent: str, key: str) -> str:
+    return f"""
+SELECT '{child}.{col}' AS relation,
+  (SELECT count(*) FROM {child}) AS child_rows,
+  (SELECT count(*) FROM {child} c WHERE c.{col} IN (SELECT {key} FROM {parent})) AS matched_rows,
+  (SELECT count(*) FROM {child} WHERE {col} IS NULL) AS null_rows,
+  (SELECT CASE WHEN count({col}) > 0 THEN
+      count(*) FILTER (WHERE {col} IN (SELECT {key} FROM {parent})) / count({col}) END FROM {child}) AS match_rate,
+  (SELECT count(DISTINCT {key}) FROM {parent}) AS parent_keys,
+  (SELECT count(DISTINCT {key}) FROM {parent} WHERE {key} NOT IN (
+     SELECT {col} FROM {child} WHERE {col} IS NOT NULL)) AS unused_parent_keys,
+  (SELECT max(n) FROM (SELECT {key}, count(*) AS n FROM {parent}
+     WHERE {key} IN (SELECT {col} FROM {child}) GROUP BY {key})) AS max_fanout"""
+
+
+PROFILE_JOINS_SQL = "\nUNION ALL\n".join(_join_profile(*r) for r in _RELATIONS)
+
+_KEYS = {
+    "facilities": "facility_id",
+    "departments": "department_id",
+    "patients": "patient_id",
+    "encounters": "encounter_id",
+    "diagnoses": "encounter_id, diagnosis_sequence",
+}
+
+
+def _quality_branches() -> list[str]:
+    out = []
+    for t, c, k in _COLUMNS:
+        if (t, c) != ("encounters", "discharge_date"):
+            out.append(f"SELECT '{t}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {t}")
+        if k == "s" and c in _WIDTHS:
+            out.append(f"SELECT '{t}', 'max_length', '{c}', count(*) FILTER (WHERE length({c}) > {_WIDTHS[c]}) FROM {t}")
+    for t, key in _KEYS.items():
+        out.append(
+            f"SELECT '{t}', 'unique', '{key.replace(', ', '+')}', "
+            f"(SELECT count(*) FROM (SELECT {key} FROM {t} GROUP BY ALL HAVING count(*) > 1))"
+        )
+    for child, col, parent, key in _RELATIONS:
+        out.append(
+            f"SELECT '{child}', 'foreign_key', '{col}', count(*) FROM {child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+        )
+    rules = "SELECT * FROM (" + CHECK_ROW_RULES_SQL + ")"
+    for rule in ("discharge_before_admit", "admit_before_birth", "unaccepted_admission_type"):
+        out.append(f"SELECT 'encounters', '{rule}', NULL, coalesce(sum(rows), 0) FROM ({rules}) WHERE rule = '{rule}'")
+    primary = "SELECT * FROM (" + CHECK_PRIMARY_DIAGNOSIS_SQL + ")"
+    out.append(f"SELECT 'encounters', 'no_primary', NULL, count(*) FILTER (WHERE problem = 'none') FROM ({primary})")
+    out.append(f"SELECT 'encounters', 'several_primary', NULL, count(*) FILTER (WHERE problem = 'several') FROM ({primary})")
+    return out
+
+
+QUALITY_REPORT_SQL = (
+    "SELECT * FROM (\n" + "\nUNION ALL\n".join(_quality_branches())
+    + "\n) AS q(table_name, rule, column_name, violation_count)"
+)

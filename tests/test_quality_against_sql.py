@@ -44,3 +44,21 @@ def test_quality_report_totals_agree_with_listings(spark, sf001):
     loaded = catalog.load_sources(spark, sf001).collect()
     assert {r.table_name for r in loaded} == {"facilities", "departments", "patients", "encounters", "diagnoses"}
     assert all(r.loaded is False for r in loaded)
+
+
+MORE = {
+    "profile_sources": ref.PROFILE_SOURCES_SQL,
+    "check_not_null": ref.CHECK_NOT_NULL_SQL,
+    "check_lengths": ref.CHECK_LENGTHS_SQL,
+    "profile_joins": ref.PROFILE_JOINS_SQL,
+    "quality_report": ref.QUALITY_REPORT_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_profiles_match_sql(spark, name, scale):
+    if not DATA_DIR:
+        pytest.skip("TEST_DATA_DIR is not set")
+    source = os.path.join(DATA_DIR, scale)
+    assert_same_rows(getattr(catalog, name)(spark, source), duck(source), MORE[name])
