@@ -11,11 +11,13 @@ batch id:
     <target>/quality/batch_id=N      per-delivery quality figures
     <target>/quarantine/batch_id=N   lines that cannot be loaded
     <target>/flags/batch_id=N        revised readmission flags of touched patients
+    <target>/compacted/upto=N        the whole state after batch N, every few batches
 
 A retried batch overwrites its own folder, and the stream's checkpoint records
 which batches are done, so a stop and restart neither loses nor doubles an
 update. The current state is the last-writer-wins merge of the base table and
-all changes, so each micro-batch costs what its own input costs.
+all changes since the newest compacted snapshot, so a micro-batch costs its own
+input plus a bounded number of change folders.
 """
 
 from __future__ import annotations
@@ -58,11 +60,29 @@ def _write_batch(df: DataFrame, target: str, part: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{_path(target, part)}/batch_id={batch_id}")
 
 
+def _latest_compaction(spark: SparkSession, target: str, before_batch: int | None) -> int | None:
+    """Batch id of the newest compacted state usable before ``before_batch``."""
+    compacted = _read_part(spark, target, "compacted")
+    if compacted is None:
+        return None
+    marks = compacted.select("upto").distinct()
+    if before_batch is not None:
+        marks = marks.where(F.col("upto") < before_batch)
+    return marks.agg(F.max("upto")).collect()[0][0]
+
+
 def current_state(spark: SparkSession, encounters: DataFrame, target: str, before_batch: int | None = None) -> DataFrame:
-    """Base encounters merged with every stored change, largest order key winning."""
-    rows = base_state(encounters)
+    """Latest compacted state (or the base) merged with the later changes,
+    largest order key winning."""
+    upto = _latest_compaction(spark, target, before_batch)
+    if upto is None:
+        rows = base_state(encounters)
+    else:
+        rows = _read_part(spark, target, "compacted").where(F.col("upto") == upto).select(*STATE_COLUMNS)
     changes = _read_part(spark, target, "changes", before_batch)
     if changes is not None:
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > upto)
         rows = rows.unionByName(changes.select(*STATE_COLUMNS))
     order = F.struct("last_arrived_at", "last_file", "last_line_no")
     return rows.groupBy("encounter_id").agg(F.max_by(F.struct(*STATE_COLUMNS), order).alias("_r")).select("_r.*")
@@ -76,10 +96,11 @@ def flags_for(state: DataFrame) -> DataFrame:
 class FeedStream:
     """Keeps encounters, delivery quality and readmission flags current from a feed stream."""
 
-    def __init__(self, spark: SparkSession, encounters: DataFrame, target: str):
+    def __init__(self, spark: SparkSession, encounters: DataFrame, target: str, compact_every: int = 10):
         self.spark = spark
         self.encounters = encounters
         self.target = target
+        self.compact_every = compact_every
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, target = self.spark, self.target
@@ -123,6 +144,10 @@ class FeedStream:
         revised = flags_for(state.join(touched, "patient_id", "left_semi"))
         _write_batch(revised.withColumn("batch_id", F.lit(batch_id)), target, "flags", batch_id)
         _write_batch(here, target, "deliveries", batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            # Bound the cost of reading the state: fold everything so far into one snapshot.
+            compacted = current_state(spark, self.encounters, target, batch_id + 1)
+            compacted.write.mode("overwrite").parquet(f"{_path(target, 'compacted')}/upto={batch_id}")
         changes.unpersist()
         classified.unpersist()
         lines.unpersist()
