@@ -126,3 +126,16 @@ def dim_age_group(spark: SparkSession) -> DataFrame:
     """The five age bands as a literal relation."""
     rows = [(key, code, label, low, high) for (key, label, low, high), code in zip(AGE_BANDS, AGE_BAND_CODES)]
     return spark.createDataFrame(rows, AGE_GROUP_SCHEMA)
+
+
+DATE_ROLES = {"discharge": "discharge_date", "admit": "admit_date"}
+
+
+def with_calendar(fact: DataFrame, calendar: DataFrame, role: str = "discharge") -> DataFrame:
+    """Role-playing date join: calendar attributes of the discharge date (default)
+    or the admit date, prefixed with the role. The calendar is bounded by the
+    span of dates, so the optimizer broadcasts it under the size threshold."""
+    date_column = DATE_ROLES[role]
+    renamed = calendar.select(*[F.col(c).alias(f"{role}_{c}") for c in calendar.columns])
+    joined = fact.join(renamed, fact[date_column] == renamed[f"{role}_date_value"], "left")
+    return joined.drop(f"{role}_date_value")

@@ -181,3 +181,27 @@ def refresh_encounters_from_feed(encounters: DataFrame, feed: DataFrame, target:
         reset=True,
     )
     return spark.read.parquet(snapshot_path(target, run, "encounters_state")).select(*refresh.OUTPUT_COLUMNS)
+
+
+def load_csv_sources(spark: SparkSession, paths: dict[str, str], target: str | None = None) -> DataFrame:
+    """Read the five source CSV files, type them by contract and load them all or none.
+
+    Conversion failures count as violations of their table, next to the rules of
+    the quality report; nothing is written unless every count is zero.
+    """
+    from staylens.sources.contracts import CONTRACTS
+    from staylens.sources.csv import apply_contract, conversion_violations, read_csv
+
+    typed = {n: apply_contract(read_csv(spark, paths[n], CONTRACTS[n]), CONTRACTS[n]) for n in SOURCE_TABLES}
+    sources = {n: df.drop("_bad_columns") for n, df in typed.items()}
+    converts = quality._union([conversion_violations(df, n) for n, df in typed.items()])
+    report = quality.quality_report(sources).unionByName(converts)
+    totals = {r["table_name"]: r["violation_count"] for r in quality.violations_by_table(report).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in quality._union(
+        [sources[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in SOURCE_TABLES]
+    ).collect()}
+    ok = all((totals.get(n) or 0) == 0 for n in SOURCE_TABLES)
+    if ok and target is not None:
+        publish(sources, target, reset=True, order=list(SOURCE_TABLES))
+    rows = [(n, int(counts[n]), int(totals.get(n) or 0), ok) for n in SOURCE_TABLES]
+    return spark.createDataFrame(rows, LOAD_RESULT_SCHEMA)

@@ -136,3 +136,17 @@ def test_care_episodes_across_blocks_match_single_window(spark):
     for block_days in (5, 31, 400):
         got = sorted(tuple(r) for r in episodes.care_episodes(df, block_days).collect())
         assert got == expected, block_days
+
+
+def test_calendar_roles(spark):
+    from staylens.operators.dimensions import calendar_days, with_calendar
+
+    stays = spark.createDataFrame(
+        [("A", "P", d("01-30"), d("02-02")), ("B", "P", d("03-01"), None)], SCHEMA
+    )
+    cal = calendar_days(stays)
+    assert cal.count() == 33
+    by_discharge = {r.encounter_id: r.discharge_month_name for r in with_calendar(stays, cal).collect()}
+    assert by_discharge == {"A": "February", "B": None}
+    by_admit = {r.encounter_id: (r.admit_year_month, r.admit_month_short) for r in with_calendar(stays, cal, "admit").collect()}
+    assert by_admit == {"A": ("2024-01", "Jan"), "B": ("2024-03", "Mar")}
