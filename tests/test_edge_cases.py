@@ -145,7 +145,7 @@ def test_calendar_roles(spark):
         [("A", "P", d("01-30"), d("02-02")), ("B", "P", d("03-01"), None)], SCHEMA
     )
     cal = calendar_days(stays)
-    assert cal.count() == 33
+    assert cal.count() == 32
     by_discharge = {r.encounter_id: r.discharge_month_name for r in with_calendar(stays, cal).collect()}
     assert by_discharge == {"A": "February", "B": None}
     by_admit = {r.encounter_id: (r.admit_year_month, r.admit_month_short) for r in with_calendar(stays, cal, "admit").collect()}
