@@ -452,3 +452,7 @@ def patient_identity_clusters(spark, source_dir):
 
 def readmission_risk_scores(spark, source_dir):
     return risk.readmission_risk_scores(_star(spark, source_dir).wide)
+
+
+def care_episode_readmissions(spark, source_dir):
+    return episodes.care_episode_readmissions(_stays(spark, source_dir))

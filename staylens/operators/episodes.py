@@ -263,3 +263,25 @@ def care_episodes(stays: DataFrame, block_days: int = 92) -> DataFrame:
         F.when(F.col("_open") == 0, F.col("_end")).alias("episode_end"),
         "stays",
     )
+
+
+def care_episode_readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
+    """30-day readmission rate per facility counted per care episode.
+
+    An episode is indexed at the facility of its first stay and counts as
+    readmitted when another episode of the patient starts within ``days`` after
+    it ends, so a transfer or an overlapping stay inside one episode is never a
+    return. Open episodes are not index discharges.
+    """
+    eps = care_episodes(stays)
+    flagged = with_readmission_any(eps, days, admit="episode_start", discharge="episode_end")
+    facility = stays.select(F.col("encounter_id").alias("first_encounter_id"), "facility_id")
+    grouped = flagged.join(facility, "first_encounter_id").groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count("episode_end").alias("index_episodes"),
+        F.sum("readmission_30d_flag").cast("long").alias("readmissions"),
+    )
+    return grouped.withColumn(
+        "readmission_rate",
+        F.when(F.col("index_episodes") > 0, F.col("readmissions") / F.col("index_episodes")),
+    )

@@ -22,6 +22,7 @@ CASES = {
     "primary_diagnosis": ref.PRIMARY_DIAGNOSIS_SQL,
     "inpatient_stays": ref.INPATIENT_STAYS_SQL,
     "care_episodes": ref.CARE_EPISODES_SQL,
+    "care_episode_readmissions": ref.CARE_EPISODE_READMISSIONS_SQL,
     "fact_encounter_outcomes": ref.FACT_ENCOUNTER_OUTCOMES_SQL,
     "star_view": ref.STAR_VIEW_SQL,
 }
