@@ -277,3 +277,49 @@ SELECT m AS measure, v AS report_value, v AS control_value, true AS matches FROM
                  sum(length_of_stay_days)]) AS v
   FROM fact)
 """
+
+_KEYS_OUT = """encounter_id, patient_key,
+  CAST(year(admit_date) * 10000 + month(admit_date) * 100 + day(admit_date) AS INTEGER) AS admit_date_key,
+  CAST(year(discharge_date) * 10000 + month(discharge_date) * 100 + day(discharge_date) AS INTEGER)
+    AS discharge_date_key"""
+
+BUILD_STAR_REBUILD_SQL = f"""{_FACT},
+seq AS (
+  SELECT *, lead(admit_date) OVER (PARTITION BY patient_id ORDER BY admit_date NULLS FIRST, encounter_id) AS nxt
+  FROM fact)
+SELECT {_KEYS_OUT}, facility_key, department_key, diagnosis_key, age_group, admit_date, discharge_date,
+  length_of_stay_days, encounter_count, discharge_count, index_discharge_flag,
+  CASE WHEN discharge_date IS NOT NULL AND nxt > discharge_date AND nxt <= discharge_date + 30 THEN 1 ELSE 0 END
+    AS readmission_30d_flag,
+  CASE WHEN discharge_date IS NOT NULL AND nxt > discharge_date AND nxt <= discharge_date + 30 THEN 1 ELSE 0 END
+    AS readmission_count_30d
+FROM seq
+"""
+
+BUILD_STAR_INSERT_MISSING_SQL = f"""{_FACT},
+da AS (
+  SELECT row_number() OVER (ORDER BY icd10_code) AS k, icd10_code
+  FROM (SELECT DISTINCT icd10_code FROM diagnoses WHERE icd10_code IS NOT NULL))
+SELECT {_KEYS_OUT}, facility_key, department_key, da.k AS diagnosis_key,
+  CASE age_group WHEN '0-17' THEN 1 WHEN '18-34' THEN 2 WHEN '35-49' THEN 3 WHEN '50-64' THEN 4
+                 WHEN '65+' THEN 5 END AS age_group_key,
+  length_of_stay_days, encounter_count, discharge_count, index_discharge_flag, readmission_30d_flag,
+  readmission_30d_flag AS readmission_count_30d, admission_type, discharge_disposition
+FROM fact LEFT JOIN da ON da.icd10_code = fact.icd10_code
+"""
+
+BUILD_STAR_UPSERT_SQL = f"""{_FACT},
+banded AS (
+  SELECT row_number() OVER (ORDER BY patient_id, age_group NULLS FIRST) AS k, patient_id, age_group
+  FROM (SELECT DISTINCT patient_id, age_group FROM fact)),
+kept AS (
+  SELECT f.*, b.k AS banded_key FROM fact f
+  JOIN banded b ON b.patient_id = f.patient_id AND b.age_group IS NOT DISTINCT FROM f.age_group
+  JOIN pr ON pr.encounter_id = f.encounter_id AND pr.n = 1
+  WHERE f.discharge_date IS NOT NULL)
+SELECT encounter_id, banded_key AS patient_key, facility_key, department_key, diagnosis_key, admit_date,
+  discharge_date, length_of_stay_days, encounter_count, discharge_count,
+  CASE WHEN EXISTS (SELECT 1 FROM kept o WHERE o.patient_id = kept.patient_id AND o.admit_date > kept.discharge_date
+    AND o.admit_date <= kept.discharge_date + 30) THEN 1 ELSE 0 END AS readmission_30d_flag
+FROM kept
+"""

@@ -35,6 +35,9 @@ CASES = {
     "department_diagnosis_readmission": ref.DEPARTMENT_DIAGNOSIS_READMISSION_SQL,
     "inpatient_readmission_rate": ref.INPATIENT_READMISSION_RATE_SQL,
     "reconcile_report_totals": ref.RECONCILE_REPORT_TOTALS_SQL,
+    "build_star_rebuild": ref.BUILD_STAR_REBUILD_SQL,
+    "build_star_insert_missing": ref.BUILD_STAR_INSERT_MISSING_SQL,
+    "build_star_upsert": ref.BUILD_STAR_UPSERT_SQL,
 }
 
 
