@@ -177,3 +177,40 @@ def encounter_detail(wide: DataFrame, patient_id: str = "P0000000001") -> DataFr
         "index_discharge_flag",
         "readmission_30d_flag",
     ).orderBy("encounter_id")
+
+
+# Registry of named metrics: the sums each needs and how the value follows from them.
+METRICS = {
+    "readmission_rate_30d": (("readmission_30d_flag", "index_discharge_flag"), lambda s: safe_ratio(s[0], s[1])),
+    "average_length_of_stay": (("length_of_stay_days", "_completed"), lambda s: safe_ratio(s[0], s[1])),
+    "weighted_length_of_stay": (("length_of_stay_days", "encounter_count"), lambda s: safe_ratio(s[0], s[1])),
+    "encounter_count": (("encounter_count",), lambda s: s[0]),
+    "discharge_count": (("discharge_count",), lambda s: s[0]),
+    "readmission_count_30d": (("readmission_30d_flag",), lambda s: s[0]),
+}
+PERIODS = {"day": lambda c: F.col(c), "month": lambda c: month_start(c)}
+DATE_ROLES = {"discharge": "discharge_date", "admit": "admit_date"}
+
+
+def evaluate_metrics(
+    fact: DataFrame,
+    names: list[str],
+    by: list[str] = (),
+    period: str | None = "month",
+    date_role: str = "discharge",
+) -> DataFrame:
+    """Named metrics at any grain: ``by`` columns plus an optional period of the
+    chosen date role. Each metric is computed from grouped sums, so a coarser
+    grain never averages finer rates."""
+    rows = fact.withColumn("_completed", F.col("length_of_stay_days").isNotNull().cast("int"))
+    keys = list(by)
+    if period is not None:
+        rows = rows.withColumn("period", PERIODS[period](DATE_ROLES[date_role]))
+        keys = ["period", *keys]
+    sums = sorted({c for n in names for c in METRICS[n][0]})
+    grouped = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(f"_sum_{c}") for c in sums])
+    values = []
+    for name in names:
+        columns, formula = METRICS[name]
+        values.append(formula([F.col(f"_sum_{c}") for c in columns]).alias(name))
+    return grouped.select(*keys, *values)

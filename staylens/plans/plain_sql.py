@@ -4,6 +4,7 @@ Each builds on the fact statement of ``staylens.operators.plain_sql`` and
 states the page's grouping directly, one section per UNION ALL branch.
 """
 
+from staylens.operators import plain_sql as _star_sql
 from staylens.operators.plain_sql import FACT_CTES, STAYS_CTE
 
 _FACT = f"WITH {FACT_CTES}, fact AS (SELECT * FROM wide)"
@@ -323,3 +324,22 @@ SELECT encounter_id, banded_key AS patient_key, facility_key, department_key, di
     AND o.admit_date <= kept.discharge_date + 30) THEN 1 ELSE 0 END AS readmission_30d_flag
 FROM kept
 """
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+
+
+STAR_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count("dim_patient", _star_sql.DIM_PATIENT_SQL),
+        _count("dim_patient_banded", DIM_PATIENT_BANDED_SQL),
+        _count("dim_facility", _star_sql.DIM_FACILITY_SQL),
+        _count("dim_department", _star_sql.DIM_DEPARTMENT_SQL),
+        _count("dim_diagnosis_primary", _star_sql.DIM_DIAGNOSIS_PRIMARY_SQL),
+        _count("dim_diagnosis_all", _star_sql.DIM_DIAGNOSIS_ALL_SQL),
+        "SELECT 'dim_age_group', 5",
+        _count("dim_date_observed", _star_sql.DIM_DATE_OBSERVED_SQL),
+        _count("calendar_days", _star_sql.CALENDAR_DAYS_SQL),
+        _count("fact_encounter_outcomes", _star_sql.FACT_ENCOUNTER_OUTCOMES_SQL),
+    ]
+)

@@ -150,3 +150,22 @@ def test_calendar_roles(spark):
     assert by_discharge == {"A": "February", "B": None}
     by_admit = {r.encounter_id: (r.admit_year_month, r.admit_month_short) for r in with_calendar(stays, cal, "admit").collect()}
     assert by_admit == {"A": ("2024-01", "Jan"), "B": ("2024-03", "Mar")}
+
+
+def test_metric_registry_matches_dedicated_queries(spark, sf001):
+    from staylens import catalog
+    from staylens.plans.metrics import evaluate_metrics
+
+    fact = catalog.fact_encounter_outcomes(spark, sf001)
+    grain = ["facility_key", "department_key", "diagnosis_key", "age_group"]
+    generic = evaluate_metrics(
+        fact.where("discharge_count = 1"), ["readmission_count_30d", "readmission_rate_30d"], grain
+    )
+    dedicated = catalog.readmission_rate_monthly(spark, sf001).select(
+        F.col("discharge_month").alias("period"), *grain,
+        F.col("readmissions").alias("readmission_count_30d"), F.col("readmission_rate").alias("readmission_rate_30d"),
+    )
+    assert generic.exceptAll(dedicated).count() == 0 and dedicated.exceptAll(generic).count() == 0
+    totals = evaluate_metrics(fact, ["encounter_count", "discharge_count"], period=None).collect()[0]
+    kpi = catalog.kpi_summary(spark, sf001).collect()[0]
+    assert (totals.encounter_count, totals.discharge_count) == (kpi.stays, kpi.discharges)

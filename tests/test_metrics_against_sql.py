@@ -38,6 +38,7 @@ CASES = {
     "build_star_rebuild": ref.BUILD_STAR_REBUILD_SQL,
     "build_star_insert_missing": ref.BUILD_STAR_INSERT_MISSING_SQL,
     "build_star_upsert": ref.BUILD_STAR_UPSERT_SQL,
+    "star_row_counts": ref.STAR_ROW_COUNTS_SQL,
 }
 
 
