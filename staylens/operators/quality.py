@@ -18,7 +18,8 @@ from staylens.sources.contracts import ACCEPTED_ADMISSION_TYPES, CONTRACTS, SOUR
 BLANK = r"(?U)^\s*$"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -51,7 +52,7 @@ def check_not_null(sources: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("null_rows"))
             .select(F.lit(name).alias("table_name"), "column_name", "row_key", "null_rows")
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def duplicate_keys(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -83,7 +84,7 @@ def check_unique_keys(sources: dict[str, DataFrame]) -> DataFrame:
                 (F.col("distinct_rows") > 1).alias("conflicting"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -101,7 +102,7 @@ def check_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("child_rows"))
             .select(F.lit(f"{child_name}.{fk.column}").alias("relation"), "missing_value", "child_rows")
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def check_lengths(sources: dict[str, DataFrame]) -> DataFrame:
@@ -133,7 +134,7 @@ def check_lengths(sources: dict[str, DataFrame]) -> DataFrame:
                 "rows",
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def primary_counts(encounters: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
     )
     frames.append(primary.select(*_report_row("encounters", "no_primary", None, F.col("none"))))
     frames.append(primary.select(*_report_row("encounters", "several_primary", None, F.col("several"))))
-    return _union(frames)
+    return union_all(frames)
 
 
 def violations_by_table(report: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def source_row_counts(sources: dict[str, DataFrame]) -> DataFrame:
                 F.count(F.lit(1)).alias("distinct_keys"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
@@ -289,7 +290,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def profile_sources(sources: dict[str, DataFrame]) -> DataFrame:
-    return _union([profile_table(name, sources[name]) for name in SOURCE_TABLES])
+    return union_all([profile_table(name, sources[name]) for name in SOURCE_TABLES])
 
 
 def profile_joins(sources: dict[str, DataFrame]) -> DataFrame:
@@ -330,4 +331,4 @@ def profile_joins(sources: dict[str, DataFrame]) -> DataFrame:
                 F.col("max_fanout").cast("long").alias("max_fanout"),
             )
         )
-    return _union(frames)
+    return union_all(frames)

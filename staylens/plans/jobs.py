@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 from staylens.operators import quality
 from staylens.operators.dimensions import dim_age_group
 from staylens.operators.star import StarBuilder, StarOptions
+from staylens.plans import refresh
 from staylens.plans.metrics import kpi_summary
-from staylens.sources.contracts import SOURCE_TABLES
+from staylens.sources.contracts import CONTRACTS, SOURCE_TABLES
+from staylens.sources.csv import apply_contract, conversion_violations, read_csv
+from staylens.sources.feed import DELIVERY
 from staylens.session import reliable_checkpoint
 from staylens.sources.sinks import (
     current_run,
@@ -44,7 +47,7 @@ def load_sources(sources: dict[str, DataFrame], target: str | None = None) -> Da
     spark = next(iter(sources.values())).sparkSession
     report = quality.quality_report(sources)
     violations = quality.violations_by_table(report)
-    counts = quality._union(
+    counts = quality.union_all(
         [sources[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in SOURCE_TABLES]
     )
     totals = {r["table_name"]: (r["row_count"], r["violation_count"] or 0)
@@ -158,9 +161,6 @@ def refresh_encounters_from_feed(encounters: DataFrame, feed: DataFrame, target:
     missing from the ledger; because the merge keeps the line with the largest
     order key, a rerun without new deliveries, or after a stop, changes nothing.
     """
-    from staylens.plans import refresh
-    from staylens.sources.feed import DELIVERY
-
     spark = encounters.sparkSession
     lines = refresh.applicable_lines(feed)
     if current_run(spark, target) is not None:
@@ -189,15 +189,12 @@ def load_csv_sources(spark: SparkSession, paths: dict[str, str], target: str | N
     Conversion failures count as violations of their table, next to the rules of
     the quality report; nothing is written unless every count is zero.
     """
-    from staylens.sources.contracts import CONTRACTS
-    from staylens.sources.csv import apply_contract, conversion_violations, read_csv
-
     typed = {n: apply_contract(read_csv(spark, paths[n], CONTRACTS[n]), CONTRACTS[n]) for n in SOURCE_TABLES}
     sources = {n: df.drop("_bad_columns") for n, df in typed.items()}
-    converts = quality._union([conversion_violations(df, n) for n, df in typed.items()])
+    converts = quality.union_all([conversion_violations(df, n) for n, df in typed.items()])
     report = quality.quality_report(sources).unionByName(converts)
     totals = {r["table_name"]: r["violation_count"] for r in quality.violations_by_table(report).collect()}
-    counts = {r["table_name"]: r["row_count"] for r in quality._union(
+    counts = {r["table_name"]: r["row_count"] for r in quality.union_all(
         [sources[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in SOURCE_TABLES]
     ).collect()}
     ok = all((totals.get(n) or 0) == 0 for n in SOURCE_TABLES)
