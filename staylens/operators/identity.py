@@ -1,11 +1,12 @@
 """Patient ids linked through shared medical record numbers.
 
 Connected components of the bipartite graph of patient ids and trimmed
-record numbers, by minimum-label propagation: each round, a record number
-takes the smallest label of its patients and each patient the smallest label
-of its record numbers. The number of rounds is bounded by the longest chain;
-every round checkpoints its labels so the plan never grows, and only a count
-of changed labels reaches the driver.
+record numbers, by minimum-label propagation with shortcuts: each round, a
+record number takes the smallest label of its patients, each patient the
+smallest label of its record numbers, and then the label of its label
+(pointer jumping), so the number of rounds grows with the logarithm of the
+longest chain rather than its length. Every round checkpoints its labels so
+the plan never grows, and only a count of changed labels reaches the driver.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ def identity_edges(patients: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(patient_id, label): the smallest patient id of its component."""
     edges = reliable_checkpoint(edges)
     labels = reliable_checkpoint(edges.select("patient_id").distinct().withColumn("label", F.col("patient_id")))
     for _ in range(max_rounds):
         by_mrn = edges.join(labels, "patient_id").groupBy("mrn").agg(F.min("label").alias("label"))
-        new = edges.join(by_mrn, "mrn").groupBy("patient_id").agg(F.min("label").alias("label"))
+        spread = edges.join(by_mrn, "mrn").groupBy("patient_id").agg(F.min("label").alias("label"))
+        # Shortcut: take the label of the label when it is smaller.
+        hop = spread.select(F.col("patient_id").alias("label"), F.col("label").alias("_hop"))
+        new = spread.join(hop, "label", "left").select(
+            "patient_id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         new = reliable_checkpoint(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id").where(
             F.col("label") != F.col("_old")

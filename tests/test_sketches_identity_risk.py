@@ -106,3 +106,16 @@ def test_risk_scores_quality(spark, sf001):
     neg = [s for e, s in scores.items() if labels[e] == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.5
+
+
+def test_identity_long_chain(spark):
+    from staylens.operators.identity import patient_identity_clusters
+
+    # A made-up chain of 300 registrations, each sharing a record number with the next.
+    rows = [(f"P{i:04d}", f"M{i // 2:04d}" if i % 2 == 0 else f"M{(i + 1) // 2:04d}") for i in range(300)]
+    rows += [(f"P{i:04d}", f"M{i // 2 + 1:04d}") for i in range(0, 300, 2)]
+    rows += [("Q0001", None), ("Q0002", " lone ")]
+    df = spark.createDataFrame(rows, "patient_id string, mrn string")
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in patient_identity_clusters(df).collect()}
+    assert len(got) == 300
+    assert set(got.values()) == {("P0000", 300)}
