@@ -288,8 +288,10 @@ def _sources(spark, source_dir):
     return Tables(spark, source_dir).sources()
 
 
-def quality_report(spark, source_dir):
-    return quality.quality_report(_sources(spark, source_dir))
+def quality_report(spark, source_dir, target: str | None = None):
+    """The rule report, written as a table under ``target`` and returned."""
+    report = quality.quality_report(_sources(spark, source_dir))
+    return jobs.write_quality_report(report, target or scratch_target(spark, "quality"))
 
 
 def check_not_null(spark, source_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ from staylens.sources.csv import apply_contract, conversion_violations, read_csv
 from staylens.sources.feed import DELIVERY
 from staylens.session import reliable_checkpoint
 from staylens.sources.sinks import (
+    TargetExistsError,
     current_run,
     duplicate_source_keys,
     insert_missing,
@@ -45,7 +49,7 @@ def load_sources(sources: dict[str, DataFrame], target: str | None = None) -> Da
     current. Rerunning on the same input gives the same rows.
     """
     spark = next(iter(sources.values())).sparkSession
-    report = quality.quality_report(sources)
+    report = write_quality_report(quality.quality_report(sources), target) if target else quality.quality_report(sources)
     violations = quality.violations_by_table(report)
     counts = quality.union_all(
         [sources[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in SOURCE_TABLES]
@@ -59,12 +63,21 @@ def load_sources(sources: dict[str, DataFrame], target: str | None = None) -> Da
     return spark.createDataFrame(rows, LOAD_RESULT_SCHEMA)
 
 
+def write_quality_report(report: DataFrame, target: str) -> DataFrame:
+    """Store the rule report under ``target`` and return the stored copy, so the
+    decision to load reads exactly what was written."""
+    spark = report.sparkSession
+    path = f"{target.rstrip('/')}/quality_reports/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_star_rebuild(sources: dict[str, DataFrame], target: str, reset: bool = False) -> DataFrame:
     """Whole rebuild with the next-admission rule.
 
-    Writes the five dimensions, then the fact, and commits them together;
-    refuses when the target holds published tables unless ``reset``. Returns
-    the published fact, read back from storage.
+    Writes the five dimensions, then the fact, then its validation totals, and
+    commits them together; refuses when the target holds published tables
+    unless ``reset``. Returns the published fact, read back from storage.
     """
     star = StarBuilder(sources, StarOptions(rule="next"))
     tables = {
@@ -75,8 +88,14 @@ def build_star_rebuild(sources: dict[str, DataFrame], target: str, reset: bool =
         "dim_date": star.dim_date_observed,
         "fact_encounter_outcomes": star.fact,
     }
-    publish(tables, target, reset=reset, order=list(tables))
-    return read_published(star.sources["encounters"].sparkSession, target, "fact_encounter_outcomes")
+    spark = star.sources["encounters"].sparkSession
+    if not reset and current_run(spark, target) is not None:
+        raise TargetExistsError(f"{target} already holds published tables; pass reset=True to replace them")
+    # Totals are computed from the fact as written, after every other table.
+    run = publish(tables, target, reset=reset, order=list(tables), commit=False)
+    fact = spark.read.parquet(snapshot_path(target, run, "fact_encounter_outcomes"))
+    publish({"validation_totals": kpi_summary(fact)}, target, run_id=run, reset=True, tables_before=list(tables))
+    return read_published(spark, target, "fact_encounter_outcomes")
 
 
 def star_totals(fact: DataFrame) -> DataFrame:

@@ -88,3 +88,12 @@ def test_refresh_rerun_changes_nothing(spark, sf0001):
     second = jobs.refresh_encounters_from_feed(tables["encounters"], tables["encounter_feed"], target)
     assert _same(first, second)
     assert read_published(spark, target, "quarantined_ids").count() >= 0
+
+
+def test_rebuild_publishes_validation_totals(spark, sf0001):
+    sources = Tables(spark, sf0001).sources()
+    target = _fresh()
+    fact = jobs.build_star_rebuild(sources, target)
+    totals = read_published(spark, target, "validation_totals").collect()[0]
+    assert totals.stays == fact.count()
+    assert totals.readmissions == fact.agg(F.sum("readmission_30d_flag")).collect()[0][0]
