@@ -169,3 +169,56 @@ def test_metric_registry_matches_dedicated_queries(spark, sf001):
     totals = evaluate_metrics(fact, ["encounter_count", "discharge_count"], period=None).collect()[0]
     kpi = catalog.kpi_summary(spark, sf001).collect()[0]
     assert (totals.encounter_count, totals.discharge_count) == (kpi.stays, kpi.discharges)
+
+
+def _random_stays(seed: int, n: int = 400):
+    import random
+
+    rng = random.Random(seed)
+    start = dt.date(2023, 1, 1)
+    rows = []
+    for i in range(n):
+        admit = None if rng.random() < 0.03 else start + dt.timedelta(days=rng.randint(0, 500))
+        if admit is None or rng.random() < 0.08:
+            discharge = None if rng.random() < 0.5 else start + dt.timedelta(days=rng.randint(0, 500))
+        else:
+            discharge = admit + dt.timedelta(days=rng.randint(-3, 40))
+        rows.append((f"E{i:05d}", f"P{rng.randint(0, 9)}", admit, discharge))
+    return rows
+
+
+def _brute(rows, days=30):
+    any_flags, next_flags = {}, {}
+    by_patient = {}
+    for r in rows:
+        by_patient.setdefault(r[1], []).append(r)
+    for stays in by_patient.values():
+        order = sorted(stays, key=lambda r: (r[2] is not None, r[2] or dt.date.min, r[0]))
+        for k, (eid, _, _, dis) in enumerate(order):
+            window = [] if dis is None else [
+                o[2] for o in stays if o[2] is not None and dis < o[2] <= dis + dt.timedelta(days=days)
+            ]
+            any_flags[eid] = (min(window) if window else None, 1 if window else 0)
+            nxt = order[k + 1][2] if k + 1 < len(order) else None
+            next_flags[eid] = int(dis is not None and nxt is not None and dis < nxt <= dis + dt.timedelta(days=days))
+    return any_flags, next_flags
+
+
+@pytest.mark.parametrize("seed,block_days,partitions", [(1, 31, 3), (2, 33, 17), (3, 60, 8), (4, 31, 1)])
+def test_readmission_rules_random_histories(spark, seed, block_days, partitions):
+    rows = _random_stays(seed)
+    want_any, want_next = _brute(rows)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        stays = spark.createDataFrame(rows, SCHEMA)
+        got_any = {r.encounter_id: (r.first_readmit_date, r.readmission_30d_flag)
+                   for r in episodes.with_readmission_any(stays, block_days=block_days).collect()}
+        got_next = {r.encounter_id: r.readmission_30d_flag
+                    for r in episodes.with_readmission_next(stays, block_days=block_days).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got_any == want_any
+    assert got_next == want_next
+    # The next admission is one of all admissions, so the next rule never flags more.
+    assert all(got_next[e] <= got_any[e][1] for e in got_next)
