@@ -457,3 +457,7 @@ def readmission_risk_scores(spark, source_dir):
 
 def care_episode_readmissions(spark, source_dir):
     return episodes.care_episode_readmissions(_stays(spark, source_dir))
+
+
+def readmission_interval_distribution(spark, source_dir):
+    return episodes.readmission_interval_distribution(_stays(spark, source_dir))

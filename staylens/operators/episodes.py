@@ -285,3 +285,22 @@ def care_episode_readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
         "readmission_rate",
         F.when(F.col("index_episodes") > 0, F.col("readmissions") / F.col("index_episodes")),
     )
+
+
+def readmission_interval_distribution(stays: DataFrame, days: int = 30) -> DataFrame:
+    """Stays per facility by days from discharge to the patient's next admission.
+
+    ``days_bucket`` is the number of days for 0 to ``days``, -1 when the next stay
+    starts before the discharge (transfer or overlap) and ``days`` + 1 beyond the
+    window. Only discharged stays followed by another stay count. The shape of
+    this curve is what a readmission window is chosen from.
+    """
+    nxt = next_admission(stays).where(F.col("days_to_next").isNotNull())
+    gap = F.col("days_to_next")
+    bucket = F.when(gap < 0, -1).when(gap > days, days + 1).otherwise(gap).cast("int")
+    facility = stays.select("encounter_id", "facility_id")
+    return (
+        nxt.join(facility, "encounter_id")
+        .groupBy("facility_id", bucket.alias("days_bucket"))
+        .agg(F.count(F.lit(1)).alias("stays"))
+    )

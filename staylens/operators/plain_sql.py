@@ -469,3 +469,14 @@ SELECT facility_id, count(*) AS episodes, count(episode_end) AS index_episodes,
   CASE WHEN count(episode_end) > 0 THEN sum(flag) / count(episode_end) END AS readmission_rate
 FROM f GROUP BY facility_id
 """
+
+READMISSION_INTERVAL_DISTRIBUTION_SQL = f"""
+WITH n AS ({NEXT_ADMISSION_SQL}), {STAYS_CTE}
+SELECT s.facility_id,
+  CAST(CASE WHEN n.days_to_next < 0 THEN -1 WHEN n.days_to_next > 30 THEN 31 ELSE n.days_to_next END AS INTEGER)
+    AS days_bucket,
+  count(*) AS stays
+FROM n JOIN stays s USING (encounter_id)
+WHERE n.days_to_next IS NOT NULL
+GROUP BY 1, 2
+"""

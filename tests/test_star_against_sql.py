@@ -23,6 +23,7 @@ CASES = {
     "inpatient_stays": ref.INPATIENT_STAYS_SQL,
     "care_episodes": ref.CARE_EPISODES_SQL,
     "care_episode_readmissions": ref.CARE_EPISODE_READMISSIONS_SQL,
+    "readmission_interval_distribution": ref.READMISSION_INTERVAL_DISTRIBUTION_SQL,
     "fact_encounter_outcomes": ref.FACT_ENCOUNTER_OUTCOMES_SQL,
     "star_view": ref.STAR_VIEW_SQL,
 }
