@@ -222,3 +222,15 @@ def test_readmission_rules_random_histories(spark, seed, block_days, partitions)
     assert got_next == want_next
     # The next admission is one of all admissions, so the next rule never flags more.
     assert all(got_next[e] <= got_any[e][1] for e in got_next)
+
+
+def test_metric_registry_daily_admit_role(spark, sf001):
+    from staylens import catalog
+    from staylens.plans.metrics import evaluate_metrics
+
+    fact = catalog.fact_encounter_outcomes(spark, sf001)
+    generic = evaluate_metrics(fact, ["encounter_count"], ["facility_key", "department_key"], "day", "admit")
+    dedicated = catalog.encounter_count_daily(spark, sf001).select(
+        F.col("admit_date").alias("period"), "facility_key", "department_key", F.col("encounters").alias("encounter_count")
+    )
+    assert generic.exceptAll(dedicated).count() == 0 and dedicated.exceptAll(generic).count() == 0
