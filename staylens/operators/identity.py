@@ -1,12 +1,8 @@
 """Patient ids linked through shared medical record numbers.
 
-Connected components of the bipartite graph of patient ids and trimmed
-record numbers, by minimum-label propagation with shortcuts: each round, a
-record number takes the smallest label of its patients, each patient the
-smallest label of its record numbers, and then the label of its label
-(pointer jumping), so the number of rounds grows with the logarithm of the
-longest chain rather than its length. Every round checkpoints its labels so
-the plan never grows, and only a count of changed labels reaches the driver.
+Every patient id is linked to the smallest patient id with the same trimmed record
+number, and the connected components of these links are the clusters. A record number
+shared by many patients adds one link per patient, never one per pair.
 """
 
 from __future__ import annotations
@@ -14,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.components import connected_components
 from staylens.operators.corpus import strip
-from staylens.session import reliable_checkpoint
+from staylens.session import write_stage
 
 
 def identity_edges(patients: DataFrame) -> DataFrame:
@@ -26,36 +23,23 @@ def identity_edges(patients: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(patient_id, label): the smallest patient id of its component."""
-    edges = reliable_checkpoint(edges)
-    labels = reliable_checkpoint(edges.select("patient_id").distinct().withColumn("label", F.col("patient_id")))
-    for _ in range(max_rounds):
-        by_mrn = edges.join(labels, "patient_id").groupBy("mrn").agg(F.min("label").alias("label"))
-        spread = edges.join(by_mrn, "mrn").groupBy("patient_id").agg(F.min("label").alias("label"))
-        # Shortcut: take the label of the label when it is smaller.
-        hop = spread.select(F.col("patient_id").alias("label"), F.col("label").alias("_hop"))
-        new = spread.join(hop, "label", "left").select(
-            "patient_id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        )
-        new = reliable_checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(patient_id, label): the smallest patient id of each cluster of two or more."""
+    first = edges.groupBy("mrn").agg(F.min("patient_id").alias("first_id"))
+    links = edges.join(first, "mrn").select("patient_id", "first_id")
+    return connected_components(links, "patient_id", "first_id").select(
+        F.col("node").alias("patient_id"), F.col("component").alias("label")
+    )
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
-    edges = identity_edges(patients)
+    edges = write_stage(identity_edges(patients), "identities")
     labels = connected_labels(edges)
-    tagged = edges.join(labels, "patient_id")
-    sizes = tagged.groupBy("label").agg(
-        F.count_distinct("patient_id").alias("cluster_size"), F.count_distinct("mrn").alias("mrn_count")
+    sizes = (
+        edges.join(labels, "patient_id")
+        .groupBy("label")
+        .agg(F.count_distinct("patient_id").alias("cluster_size"), F.count_distinct("mrn").alias("mrn_count"))
     )
-    return (
-        labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
-        .select("patient_id", F.col("label").alias("cluster_id"), "cluster_size", "mrn_count")
+    return labels.join(sizes, "label").select(
+        "patient_id", F.col("label").alias("cluster_id"), "cluster_size", "mrn_count"
     )
