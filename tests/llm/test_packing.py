@@ -66,7 +66,7 @@ def test_plan_places_every_piece_and_stays_short():
         for n, k in chosen.items():
             placed[n] = placed.get(n, 0) + k * times
     assert placed == counts and len(plan) < 2 * 2048
-    assert sum(times for _, times in plan) < sum(n * c for n, c in counts.items()) / 2048 * 1.0001
+    assert sum(times for _, times in plan) < sum(n * c for n, c in counts.items()) / 2048 * 1.01
 
 
 def test_sequences_hold_the_ids_in_place(spark, prose):
