@@ -30,6 +30,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def _blobs(kind: int, part: np.ndarray, **columns: np.ndarray):
 
 def _unpack(table: pa.Table, kind: int, *names: str) -> list[np.ndarray]:
     """The packed values of one kind, joined."""
-    rows = table.filter(pa.compute.equal(table.column("kind"), kind))
+    rows = table.filter(pc.equal(table.column("kind"), kind))
     return [np.frombuffer(b"".join(rows.column(n).to_pylist()), _TYPES[n]) for n in names]
 
 
