@@ -224,16 +224,26 @@ def _suffix_sender(groups: PrefixGroups):
     return run
 
 
-def _deep_nodes(table: pa.Table) -> pa.Table:
+def _tree_builder(parts: int):
     """Build one subtree; below each node at full depth all suffixes but the first are repeats."""
-    high, low, docs, starts = _unpack(table, _COMPARE, "high", "low", "docs", "starts")
-    order, new = _firsts(high, low, docs, starts)
-    more_docs, more_starts = _unpack(table, _KNOWN, "docs", "starts")
-    docs = np.concatenate([docs[order[~new]], more_docs])
-    starts = np.concatenate([starts[order[~new]], more_starts])
+
+    def deep_nodes(table: pa.Table) -> pa.Table:
+        high, low, docs, starts = _unpack(table, _COMPARE, "high", "low", "docs", "starts")
+        order, new = _firsts(high, low, docs, starts)
+        more_docs, more_starts = _unpack(table, _KNOWN, "docs", "starts")
+        docs = np.concatenate([docs[order[~new]], more_docs])
+        starts = np.concatenate([starts[order[~new]], more_starts])
+        return pa.Table.from_batches([_blobs(_KNOWN, docs % parts, docs=docs, starts=starts)])
+
+    return deep_nodes
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row per document with the starts of its repeats."""
+    docs, starts = _unpack(table, _KNOWN, "docs", "starts")
     order = np.lexsort((starts, docs))
     found, first = np.unique(docs[order], return_index=True)
-    pieces = np.split(starts[order], first[1:]) if len(found) else []
+    pieces = np.split(starts[order], first[1:])[: len(found)]
     return pa.table({"doc_id": pa.array(found, pa.int64()), "starts": pa.array([p.tobytes() for p in pieces], pa.binary())})
 
 
@@ -241,10 +251,10 @@ def _cut(batches):
     """Remove the covered words of each text."""
     for batch in batches:
         rows = []
-        for doc, text, lists in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
             words, removed = (text or b"").split(), 0
-            if lists:
-                starts = np.unique(np.frombuffer(b"".join(lists), np.int32))
+            if packed:
+                starts = np.unique(np.frombuffer(packed, np.int32))
                 change = np.zeros(len(words) + 1, np.int32)
                 change[starts] += 1
                 change[starts + WINDOW] -= 1
@@ -291,9 +301,9 @@ def remove_repeats(
         by_doc.join(grams, "doc_id")
         .mapInArrow(_suffix_sender(groups), _BLOBS)
         .groupBy("part")
-        .applyInArrow(_deep_nodes, "doc_id long, starts binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("starts").alias("lists"))
+        .applyInArrow(_tree_builder(parts), _BLOBS)
+        .groupBy("part")
+        .applyInArrow(_by_document, "doc_id long, starts binary")
     )
     marked = by_doc.join(repeats, "doc_id", "left")
     return marked.mapInArrow(_cut, RESULT + ", kept_text string") if with_text else marked.mapInArrow(_without_text, RESULT)
