@@ -85,7 +85,8 @@ def _shards(pages: DataFrame, shard_bytes: int, blocks: int = 10_000) -> DataFra
         rows.append((block, total // shard_bytes))
         total += size
     shards = pages.sparkSession.createDataFrame(rows, "block int, shard int")
-    return pages.join(shards, "block").drop("block")
+    # At most ``blocks`` rows, so every task can hold them and the pages stay where they are.
+    return pages.join(F.broadcast(shards), "block").drop("block")
 
 
 def _writer(temporary: str, file_bytes: int):
