@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.sources.contracts import TableContract
 
-_INTEGER = r"^-?[0-9]{1,18}$"
+_INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

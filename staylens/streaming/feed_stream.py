@@ -22,6 +22,7 @@ input plus a bounded number of change folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,9 @@ def _path(target: str, part: str) -> str:
 def _read_part(spark: SparkSession, target: str, part: str, before_batch: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(_path(target, part))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)

@@ -77,3 +77,19 @@ def test_parse_and_quarantine(spark, scale):
                for r in catalog.feed.quarantine_feed_lines(spark.read.parquet(f"{source}/encounter_feed.parquet")).collect()}
     assert got_good == good
     assert got_bad == bad
+
+
+def test_long_quoted_fields_and_long_ids(spark):
+    # Made-up lines: a quoted field of a megabyte, many doubled quotes, and ids at the edge of 64 bits.
+    header = ",".join(ENCOUNTER_COLUMNS)
+    rest = "2024-01-01,2024-01-02,Emergency"
+    lines = [header, f'E1,P1,9223372036854775807,1,{rest},"{"x" * 1_000_000}"', f'E2,P1,1,1,{rest},"{chr(34) * 400_000}"', f"E3,P1,9223372036854775808,1,{rest},Home"]
+    arrived = dt.datetime(2024, 1, 3)
+    feed = spark.createDataFrame(
+        [("f.csv", arrived, i + 1, line) for i, line in enumerate(lines)],
+        "file_name string, arrived_at timestamp, line_no int, line string",
+    )
+    from staylens.sources.feed import classify_lines
+
+    got = {r.line_no: r.reason for r in classify_lines(feed).select("line_no", "reason").collect()}
+    assert got[4] == "bad_integer" and "field_count" not in got.values() and "bad_integer" not in (got[2], got[3])
