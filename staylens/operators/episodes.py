@@ -9,7 +9,6 @@ boundary travel through a small table with one row per patient and block.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from staylens.operators.usable import single_version
 
 # Width of the day blocks that split one patient's history; must exceed the
 # readmission window so that a window spans at most two blocks by default.
-DEFAULT_BLOCK_DAYS = 31
+DEFAULT_BLOCK_DAYS = 1
 # Sort position of stays without an admission date: before every block.
 _NO_DATE_BLOCK = -(2**62)
 
@@ -120,57 +119,33 @@ def with_readmission_any(
     patient: str = "patient_id",
     admit: str = "admit_date",
     discharge: str = "discharge_date",
-    block_days: int = DEFAULT_BLOCK_DAYS,
 ) -> DataFrame:
     """Add ``first_readmit_date`` and ``readmission_30d_flag`` by the any-admission rule.
 
     ``first_readmit_date`` is the earliest admission of the same patient, the stay
-    itself included, in (discharge, discharge + days]. Instead of a range join,
-    admissions and discharge probes are merged into one sorted stream per
-    (patient, block of days): sorting by date descending with probes before
-    admissions on ties, a running minimum of admission dates gives each probe
-    the first admission strictly after it. Every admission is copied into the
-    blocks of the probes that can reach it, so no pairs are ever formed.
+    itself included, in (discharge, discharge + days]. It depends on the patient and
+    the discharge day alone, so it is computed once per distinct day: a patient has
+    as many rows there as days in the data, however many stays they hold. Sorted by
+    day from last to first, discharges before admissions of the same day, a running
+    minimum gives each discharge day the first admission strictly after it.
     """
-    if block_days < 1:
-        raise ValueError("block_days must be positive")
-    reach = math.ceil(days / block_days)
-    probe_block = F.coalesce(date_bucket(discharge, block_days), date_bucket(admit, block_days), F.lit(0))
-    admit_block = date_bucket(admit, block_days)
-    # One pass over the stays: each row yields its discharge probe and one copy
-    # of its admission per block whose probes can reach it. Admission copies
-    # keep only the partition and sort keys, so they add little to the shuffle.
-    events = F.array(
-        F.struct(F.lit(1).alias("_kind"), F.col(discharge).alias("_at"), probe_block.alias("_blk")),
-        *[
-            F.struct(F.lit(0).alias("_kind"), F.col(admit).alias("_at"), (admit_block - F.lit(j)).alias("_blk"))
-            for j in range(reach + 1)
-        ],
-    )
-    events = F.filter(events, lambda e: (e["_kind"] == 1) | e["_at"].isNotNull())
-    payload = [c for c in stays.columns if c != patient]
-    exploded = stays.select(patient, *payload, F.inline(events))
-    merged = exploded.select(
-        patient,
-        "_kind",
-        "_at",
-        "_blk",
-        *[F.when(F.col("_kind") == 1, F.col(c)).alias(c) for c in payload],
+    seen = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("at")) for k, c in enumerate((admit, discharge))])
     )
-    stream = (
-        Window.partitionBy(patient, "_blk")
-        .orderBy(F.col("_at").desc_nulls_last(), F.col("_kind").desc())
+    day = stays.select(F.col(patient).alias("_patient"), seen.alias("_day")).where("_day.at IS NOT NULL").distinct()
+    later = (
+        Window.partitionBy("_patient")
+        .orderBy(F.col("_day.at").desc(), F.col("_day.kind").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    nearest = F.min(F.when(F.col("_kind") == 0, F.col("_at"))).over(stream)
-    d = F.col(discharge)
-    first = F.when(d.isNotNull() & (F.col("_nearest") <= F.date_add(d, days)), F.col("_nearest"))
+    nearest = F.min(F.when(F.col("_day.kind") == 0, F.col("_day.at"))).over(later)
+    first = day.withColumn("_first", nearest).where("_day.kind = 1").select("_patient", F.col("_day.at").alias("_at"), "_first")
+    joined = stays.join(first, (F.col(patient) == F.col("_patient")) & (F.col(discharge) == F.col("_at")), "left")
+    reached = F.when(F.col("_first") <= F.date_add(F.col(discharge), days), F.col("_first"))
     return (
-        merged.withColumn("_nearest", nearest)
-        .where("_kind = 1")
-        .withColumn("first_readmit_date", first)
+        joined.withColumn("first_readmit_date", reached)
         .withColumn("readmission_30d_flag", F.col("first_readmit_date").isNotNull().cast("int"))
-        .drop("_at", "_kind", "_blk", "_nearest")
+        .drop("_patient", "_at", "_first")
     )
 
 
@@ -273,7 +248,9 @@ def care_episode_readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
     it ends, so a transfer or an overlapping stay inside one episode is never a
     return. Open episodes are not index discharges.
     """
-    eps = care_episodes(stays)
+    # An episode discharged before its admission ends where it starts, so it is never its own return.
+    ends = F.when(F.col("episode_end").isNotNull(), F.greatest("episode_start", "episode_end"))
+    eps = care_episodes(stays).withColumn("episode_end", ends)
     flagged = with_readmission_any(eps, days, admit="episode_start", discharge="episode_end")
     facility = stays.select(F.col("encounter_id").alias("first_encounter_id"), "facility_id")
     grouped = flagged.join(facility, "first_encounter_id").groupBy("facility_id").agg(

@@ -462,8 +462,8 @@ WITH ep AS ({CARE_EPISODES_SQL}),
 f AS (
   SELECT ep.*, s.facility_id,
     CASE WHEN ep.episode_end IS NOT NULL AND EXISTS (
-      SELECT 1 FROM ep o WHERE o.patient_id = ep.patient_id AND o.episode_start > ep.episode_end
-        AND o.episode_start <= ep.episode_end + 30) THEN 1 ELSE 0 END AS flag
+      SELECT 1 FROM ep o WHERE o.patient_id = ep.patient_id AND o.episode_start > greatest(ep.episode_start, ep.episode_end)
+        AND o.episode_start <= greatest(ep.episode_start, ep.episode_end) + 30) THEN 1 ELSE 0 END AS flag
   FROM ep JOIN stays s ON s.encounter_id = ep.first_encounter_id)
 SELECT facility_id, count(*) AS episodes, count(episode_end) AS index_episodes, sum(flag) AS readmissions,
   CASE WHEN count(episode_end) > 0 THEN sum(flag) / count(episode_end) END AS readmission_rate

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from staylens.operators import quality
 from staylens.operators.dimensions import dim_age_group
+from staylens.operators.episodes import with_readmission_any
+from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.plans import refresh
 from staylens.plans.metrics import kpi_summary
@@ -103,14 +105,29 @@ def star_totals(fact: DataFrame) -> DataFrame:
     return kpi_summary(fact)
 
 
+# Patients come last: their age bands are taken from stays that already hold the merged keys.
 SNAPSHOT_DIMENSIONS = (
-    ("dim_patient", "dim_patient_banded", ["patient_id", "age_group"], "patient_key"),
     ("dim_facility", "dim_facility", ["facility_id"], "facility_key"),
     ("dim_department", "dim_department", ["department_id"], "department_key"),
     ("dim_diagnosis", "dim_diagnosis_primary", ["icd10_code", "diagnosis_description"], "diagnosis_key"),
+    ("dim_patient", "dim_patient_banded", ["patient_id", "age_group"], "patient_key"),
+)
+
+APPENDED_DIMENSIONS = (
+    ("dim_patient", "dim_patient", ["patient_id"], "patient_key"),
+    ("dim_facility", "dim_facility", ["facility_id"], "facility_key"),
+    ("dim_department", "dim_department", ["department_id"], "department_key"),
+    ("dim_diagnosis", "dim_diagnosis_all", ["icd10_code"], "diagnosis_key"),
 )
 
 
+def _with_history_flags(fact: DataFrame, patients: DataFrame) -> DataFrame:
+    """Recompute the readmission flag over stored and new stays together."""
+    owners = patients.select("patient_key", "patient_id")
+    flagged = with_readmission_any(fact.drop("readmission_30d_flag").join(owners, "patient_key"))
+    return flagged.select(*fact.columns)
+
+
 def build_star_upsert(sources: dict[str, DataFrame], target: str) -> DataFrame:
     """Snapshot job: merge the sources into the patient-by-age-band star.
 
@@ -137,7 +154,8 @@ def build_star_upsert(sources: dict[str, DataFrame], target: str) -> DataFrame:
     fact = star.fact_snapshot()
     if has_previous:
         stored_fact = read_published(spark, target, "fact_encounter_outcomes")
-        fact = upsert(stored_fact, fact.select(*stored_fact.columns), ["encounter_id"])
+        merged = upsert(stored_fact, fact.select(*stored_fact.columns), ["encounter_id"])
+        fact = _with_history_flags(merged, tables["dim_patient"])
     tables["fact_encounter_outcomes"] = fact
     run = publish(tables, target, reset=True, order=list(tables))
     return spark.read.parquet(snapshot_path(target, run, "fact_encounter_outcomes"))
@@ -151,17 +169,22 @@ def build_star_insert_missing(sources: dict[str, DataFrame], target: str) -> Dat
     """
     spark = sources["encounters"].sparkSession
     star = StarBuilder(sources)
+    has_previous = current_run(spark, target) is not None
+    tables = {}
+    for name, attr, keys, key_name in APPENDED_DIMENSIONS:
+        if has_previous:
+            # New members continue after the largest stored key, and the fact is looked up in the result.
+            stored = read_published(spark, target, name)
+            new = insert_missing(stored, getattr(star, attr), keys).drop(key_name)
+            top = stored.agg(F.max(key_name)).first()[0] or 0
+            new = assign_keys(new, keys, key_name, start_after=top).select(*stored.columns)
+            star.__dict__[attr] = reliable_checkpoint(stored.unionByName(new))
+        tables[name] = getattr(star, attr)
     fresh = {
-        "dim_patient": (star.dim_patient, ["patient_id"]),
-        "dim_facility": (star.dim_facility, ["facility_id"]),
-        "dim_department": (star.dim_department, ["department_id"]),
-        "dim_diagnosis": (star.dim_diagnosis_all, ["icd10_code"]),
         "dim_age_group": (dim_age_group(spark), ["age_group_key"]),
         "dim_date": (star.dim_date_observed, ["date_value"]),
         "fact_encounter_outcomes": (star.fact_insert_missing(), ["encounter_id"]),
     }
-    has_previous = current_run(spark, target) is not None
-    tables = {}
     for name, (df, keys) in fresh.items():
         if has_previous:
             stored = read_published(spark, target, name)
@@ -185,7 +208,8 @@ def refresh_encounters_from_feed(encounters: DataFrame, feed: DataFrame, target:
     if current_run(spark, target) is not None:
         state = read_published(spark, target, "encounters_state")
         ledger = read_published(spark, target, "applied_deliveries")
-        lines = lines.join(ledger, DELIVERY, "left_anti")
+        # Only the first delivery of a file name counts, also when a later run brings it again.
+        lines = lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
         ledger = ledger.unionByName(lines.select(*DELIVERY).distinct())
     else:
         state = refresh.base_state(encounters)

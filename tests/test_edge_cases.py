@@ -37,13 +37,13 @@ def _stays(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("block_days", [31, 45, 400])
+@pytest.mark.parametrize("block_days", [1, 31, 400])
 def test_readmission_rules(spark, block_days):
     stays = _stays(spark)
     nxt = {r.encounter_id: r.readmission_30d_flag
            for r in episodes.with_readmission_next(stays, block_days=block_days).collect()}
     any_ = {r.encounter_id: r.readmission_30d_flag
-            for r in episodes.with_readmission_any(stays, block_days=block_days).collect()}
+            for r in episodes.with_readmission_any(stays).collect()}
     for case, (ids, want_next, want_any) in CASES.items():
         assert [nxt[f"{case}-{i}"] for i in range(len(ids))] == want_next, case
         assert [any_[f"{case}-{i}"] for i in range(len(ids))] == want_any, case
@@ -60,7 +60,7 @@ def test_hot_patient_spanning_many_blocks(spark):
         rows.append((f"T{i:03d}", "HOT", a, None if i % 7 == 0 else a + dt.timedelta(days=1)))
     stays = spark.createDataFrame(rows, SCHEMA)
     got = {r.encounter_id: (r.first_readmit_date, r.readmission_30d_flag)
-           for r in episodes.with_readmission_any(stays, block_days=31).collect()}
+           for r in episodes.with_readmission_any(stays).collect()}
     admits = sorted(r[2] for r in rows)
     for eid, _, a, dis in rows:
         cands = [x for x in admits if dis is not None and dis < x <= dis + dt.timedelta(days=30)]
@@ -204,7 +204,7 @@ def _brute(rows, days=30):
     return any_flags, next_flags
 
 
-@pytest.mark.parametrize("seed,block_days,partitions", [(1, 31, 3), (2, 33, 17), (3, 60, 8), (4, 31, 1)])
+@pytest.mark.parametrize("seed,block_days,partitions", [(1, 1, 3), (2, 33, 17), (3, 60, 8), (4, 31, 1)])
 def test_readmission_rules_random_histories(spark, seed, block_days, partitions):
     rows = _random_stays(seed)
     want_any, want_next = _brute(rows)
@@ -213,7 +213,7 @@ def test_readmission_rules_random_histories(spark, seed, block_days, partitions)
     try:
         stays = spark.createDataFrame(rows, SCHEMA)
         got_any = {r.encounter_id: (r.first_readmit_date, r.readmission_30d_flag)
-                   for r in episodes.with_readmission_any(stays, block_days=block_days).collect()}
+                   for r in episodes.with_readmission_any(stays).collect()}
         got_next = {r.encounter_id: r.readmission_30d_flag
                     for r in episodes.with_readmission_next(stays, block_days=block_days).collect()}
     finally:

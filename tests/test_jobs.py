@@ -87,7 +87,11 @@ def test_refresh_rerun_changes_nothing(spark, sf0001):
     first = jobs.refresh_encounters_from_feed(tables["encounters"], tables["encounter_feed"], target)
     second = jobs.refresh_encounters_from_feed(tables["encounters"], tables["encounter_feed"], target)
     assert _same(first, second)
-    assert read_published(spark, target, "quarantined_ids").count() >= 0
+    # A later run that only brings a known file again, with other lines, changes nothing either.
+    again = tables["encounter_feed"].withColumns(
+        {"arrived_at": F.expr("arrived_at + interval 900 days"), "line": F.replace("line", F.lit("2025-"), F.lit("2024-"))}
+    )
+    assert _same(first, jobs.refresh_encounters_from_feed(tables["encounters"], again, target))
 
 
 def test_rebuild_publishes_validation_totals(spark, sf0001):
@@ -97,3 +101,54 @@ def test_rebuild_publishes_validation_totals(spark, sf0001):
     totals = read_published(spark, target, "validation_totals").collect()[0]
     assert totals.stays == fact.count()
     assert totals.readmissions == fact.agg(F.sum("readmission_30d_flag")).collect()[0][0]
+
+
+def _second_delivery(sources):
+    """Made-up later delivery: a facility with a lower id, and a return of an earlier patient."""
+    spark = sources["encounters"].sparkSession
+    stay = (
+        sources["encounters"].where("discharge_date BETWEEN '2023-01-01' AND '2024-01-01' AND admit_date < discharge_date")
+        .join(sources["patients"].groupBy("patient_id").count().where("count = 1"), "patient_id", "left_semi")
+        .join(sources["diagnoses"].where("is_primary").groupBy("encounter_id").count().where("count = 1"), "encounter_id", "left_semi")
+        .join(sources["encounters"].groupBy("encounter_id").count().where("count = 1"), "encounter_id", "left_semi")
+        .join(sources["departments"], ["facility_id", "department_id"], "left_semi")
+        .orderBy("encounter_id").first()
+    )
+    first = sources["encounters"].where(F.col("patient_id") != stay.patient_id).unionByName(
+        sources["encounters"].where(F.col("encounter_id") == stay.encounter_id)
+    )
+    returned = sources["encounters"].where(F.col("encounter_id") == stay.encounter_id).withColumns(
+        {
+            "encounter_id": F.lit("E999999999999"),
+            "admit_date": F.date_add("discharge_date", 3),
+            "discharge_date": F.date_add("discharge_date", 5),
+        }
+    )
+    diagnoses = sources["diagnoses"].where(F.col("encounter_id") == stay.encounter_id)
+    facility = spark.createDataFrame([(-5, "Early Made-up Hospital", "North")], sources["facilities"].schema)
+    later = {
+        **sources,
+        "encounters": returned,
+        "diagnoses": diagnoses.withColumn("encounter_id", F.lit("E999999999999")),
+        "facilities": sources["facilities"].unionByName(facility),
+    }
+    return stay.encounter_id, {**sources, "encounters": first}, later
+
+
+@pytest.mark.parametrize("build", [jobs.build_star_upsert, jobs.build_star_insert_missing])
+def test_second_run_keeps_facts_on_their_members(spark, sf0001, build):
+    earlier, first, later = _second_delivery(Tables(spark, sf0001).sources())
+    target = _fresh()
+    build(first, target)
+
+    def facilities():
+        fact, dim = (read_published(spark, target, t) for t in ("fact_encounter_outcomes", "dim_facility"))
+        assert dim.select("facility_key").distinct().count() == dim.count()
+        return {r.encounter_id: r.facility_id for r in fact.join(dim, "facility_key", "left").collect()}
+
+    before = facilities()
+    fact = build(later, target)
+    after = facilities()
+    assert None not in after.values() and after == before | {"E999999999999": before[earlier]}
+    flags = {r.encounter_id: r.readmission_30d_flag for r in fact.collect()}
+    assert flags[earlier] == (1 if build is jobs.build_star_upsert else 0)
