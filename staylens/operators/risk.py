@@ -54,7 +54,7 @@ def risk_features(wide: DataFrame) -> DataFrame:
         "encounter_id",
         "discharge_date",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
-        F.least(F.greatest(F.coalesce("length_of_stay_days", F.lit(0)), F.lit(0)), F.lit(60)).cast("double").alias("los"),
+        F.log1p(F.greatest(F.coalesce("length_of_stay_days", F.lit(0)), F.lit(0)).cast("double")).alias("los_log"),
         F.log1p(F.col("prior_admissions").cast("double")).alias("prior_log"),
         F.month("discharge_date").cast("double").alias("discharge_month"),
         F.col("readmission_30d_flag").cast("double").alias("label"),
@@ -72,7 +72,7 @@ def readmission_risk_scores(
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(
-        VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["los", "prior_log"], outputCol="features")
+        VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["los_log", "prior_log"], outputCol="features")
     )
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001))
     model = Pipeline(stages=stages).fit(train)
