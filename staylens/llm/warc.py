@@ -27,7 +27,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.session import write_stage
@@ -60,9 +60,13 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return _record(*(("response", fields, http.encode() + payload) if refers_to is None else ("revisit", fields, http.encode())))
 
 
+def _payload() -> Column:
+    return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+
+
 def revisits(pages: DataFrame, min_shared: int) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload another page holds."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    """(page_id, digest, refers_to) of the pages whose payload another page holds."""
+    payload = _payload()
     digests = write_stage(
         pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
         .where(F.col("bytes") >= min_shared)
@@ -71,7 +75,7 @@ def revisits(pages: DataFrame, min_shared: int) -> DataFrame:
     )
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
     shared = write_stage(shared.where("pages > 1").drop("pages"), "shared-payloads")
-    return digests.join(shared, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _shards(pages: DataFrame, shard_bytes: int, blocks: int = 10_000) -> DataFrame:
@@ -132,9 +136,11 @@ def write_archives(
     temporary = f"{target}/_temporary-{uuid4().hex}"
     system, folder = FileSystem.from_uri(target)
     system.create_dir(f"{folder}{temporary[len(target):]}", recursive=True)
-    marked = _shards(pages, shard_bytes).join(write_stage(revisits(pages, min_shared), "revisits"), "page_id", "left")
+    # The digest is part of the key because rows that repeat an id may differ in their html.
+    shared = write_stage(revisits(pages, min_shared), "revisits")
+    marked = _shards(pages, shard_bytes).withColumn("digest", F.sha1(_payload())).join(shared, ["page_id", "digest"], "left")
     dealt = (
-        marked.select("shard", "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"), "refers_to")
+        marked.select("shard", "page_id", "url", _payload().alias("payload"), "refers_to")
         .repartition("shard")
         .sortWithinPartitions("shard", "page_id", "url", "payload")
     )
