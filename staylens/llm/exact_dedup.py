@@ -8,13 +8,15 @@ byte by byte, so equality rests on the texts and on no digest.
 
 Rules: texts are equal when they are identical after lower-casing A-Z; NULL counts as the
 empty text. Of equal texts the row with the largest id stays. Rows that repeat an id together
-with its text share one decision. A NULL id never wins over another id.
+with its text share one decision; when duplicates are dropped, one such row is returned. A NULL
+id never wins over another id.
 """
 
 from __future__ import annotations
 
 import hashlib
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,6 +93,19 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns are returned."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """One row of ``docs`` for each set of equal texts, with all columns.
+
+    Rows are found again by id and text, so a row that only shares its id with a dropped one stays.
+    """
+    decided = exact_duplicates(docs, id_col, text_col).groupBy("doc_id", "text_sha256", "kept").count()
+    several = write_stage(
+        decided.where("NOT kept OR count > 1").select(
+            F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("kept").alias("_kept")
+        ),
+        "repeated-texts",
+    )
+    digest = F.sha2(F.translate(F.coalesce(docs[text_col], F.lit("")), ascii_uppercase, ascii_lowercase).cast("binary"), 256)
+    same = docs[id_col].cast("long").eqNullSafe(several["_id"]) & (digest == several["_digest"])
+    once = docs.join(several, same, "left_anti")
+    repeated = docs.join(several.where("_kept"), same, "left_semi").withColumn("_digest", digest)
+    return once.unionByName(repeated.dropDuplicates([id_col, "_digest"]).drop("_digest"))

@@ -30,7 +30,14 @@ def test_groups_match_brute_force(spark, prose):
 def test_kept_rows_have_all_columns(spark):
     rows = [(1, "a b", "h", 1, None), (2, "A B", "h", 1, None), (3, None, None, None, None), (3, None, None, None, None)]
     got = drop_exact_duplicates(spark.createDataFrame(rows, SCHEMA))
-    assert sorted(tuple(r) for r in got.collect()) == [(2, "A B", "h", 1, None), *rows[2:]]
+    assert sorted(tuple(r) for r in got.collect()) == [(2, "A B", "h", 1, None), rows[2]]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    rows = [(5, "a"), (5, "b"), (5, "É c"), (5, "É C"), (9, "A"), (None, "b"), (None, "d"), (None, "d")]
+    got = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = [(r.doc_id, r.text.lower()) for r in got.collect()]
+    assert sorted(kept, key=str) == sorted([(5, "b"), (5, "é c"), (9, "a"), (None, "d")], key=str)
 
 
 def test_null_id_and_empty_table(spark):
