@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.sampling import first_per_label
 from staylens.session import write_stage
 
 UNDETERMINED = "und"
@@ -59,10 +60,7 @@ def trigram_profile(text: str) -> np.ndarray:
 
 def _training_profiles(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, features) of a bounded sample; ids are chosen before any text is read."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    )
+    chosen = first_per_label(labelled, "lang", per_language)
     texts = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("lang", "text")
 
     def run(batches):

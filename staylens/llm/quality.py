@@ -20,10 +20,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.language_id import held_out
+from staylens.llm.sampling import first_per_label
 
 _MARKS, _LENGTHS = 12, 8
 _SHAPES = _MARKS * _LENGTHS
@@ -98,8 +99,7 @@ def train_neighbour_model(
     labelled: DataFrame, per_label: int = 2000, dimensions: int = 48, neighbours: int = 15
 ) -> NeighbourModel:
     """Train on rows of doc_id, text and quality (0 or 1); ids are chosen before texts are read."""
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "quality").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
+    chosen = first_per_label(labelled, "quality", per_label)
     texts = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("doc_id", "quality", "text")
 
     def run(batches):
