@@ -96,11 +96,15 @@ class NeighbourModel:
 
 
 def train_neighbour_model(
-    labelled: DataFrame, per_label: int = 2000, dimensions: int = 48, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, per_label: int = 2000, dimensions: int = 48, neighbours: int = 15
 ) -> NeighbourModel:
-    """Train on rows of doc_id, text and quality (0 or 1); ids are chosen before texts are read."""
-    chosen = first_per_label(labelled, "quality", per_label)
-    texts = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("doc_id", "quality", "text")
+    """Train on texts (doc_id, text) and labels (doc_id, quality of 0 or 1).
+
+    Ids are chosen before texts are read. There are at most ``per_label`` of each label, so they
+    are sent to the texts, which stay where they are.
+    """
+    chosen = first_per_label(docs.select("doc_id").join(labels, "doc_id"), "quality", per_label)
+    texts = docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
 
     def run(batches):
         for batch in batches:
@@ -129,8 +133,7 @@ def score_quality(
         held_out(F.col(id_col), 5, 0).alias("held_out"),
     )
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)").distinct()
-    labelled = rows.where(~F.col("held_out") & F.col("text").isNotNull()).join(known, "doc_id")
-    shared = docs.sparkSession.sparkContext.broadcast(train_neighbour_model(labelled, **options))
+    shared = docs.sparkSession.sparkContext.broadcast(train_neighbour_model(rows.where("NOT held_out"), known, **options))
 
     def run(batches):
         model = shared.value
