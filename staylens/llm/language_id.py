@@ -61,7 +61,9 @@ def trigram_profile(text: str) -> np.ndarray:
 def _training_profiles(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, features) of a bounded sample; ids are chosen before any text is read."""
     chosen = first_per_label(labelled, "lang", per_language)
-    texts = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("lang", "text")
+    # At most ``per_language`` ids of each language, so they are sent to the texts.
+    texts = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    texts = texts.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
 
     def run(batches):
         for batch in batches:
@@ -116,8 +118,7 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, per_language: int = 400, rounds: int = 15) -> LanguageModel:
     """Train on rows of doc_id, text and lang; rows without a language or a letter are left out."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    profiles = _training_profiles(usable, per_language)
+    profiles = _training_profiles(labelled.where(F.col("lang").isNotNull()), per_language)
     languages = sorted(r["lang"] for r in profiles.select("lang").distinct().collect())
     family_of = {lang: _FAMILY_OF.get(lang, lang) for lang in languages}
     duels = []
