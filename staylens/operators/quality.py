@@ -88,9 +88,13 @@ def check_unique_keys(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key; NULL passes."""
+    """References that match no parent key, with the number of child rows that hold them; NULL passes.
+
+    Child rows are counted per reference before the join, so a frequent one is joined once.
+    """
+    references = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
     parent_keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    return child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+    return references.join(parent_keys, column, "left_anti")
 
 
 def check_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
@@ -98,9 +102,11 @@ def check_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
     for child_name, fk in relations():
         missing = orphans(sources[child_name], fk.column, sources[fk.parent_table], fk.parent_column)
         frames.append(
-            missing.groupBy(F.col(fk.column).cast("string").alias("missing_value"))
-            .agg(F.count(F.lit(1)).alias("child_rows"))
-            .select(F.lit(f"{child_name}.{fk.column}").alias("relation"), "missing_value", "child_rows")
+            missing.select(
+                F.lit(f"{child_name}.{fk.column}").alias("relation"),
+                F.col(fk.column).cast("string").alias("missing_value"),
+                "child_rows",
+            )
         )
     return union_all(frames)
 
@@ -160,30 +166,33 @@ def check_primary_diagnosis(sources: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def row_rule_flags(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Encounter rows with one boolean per business rule; NULL inputs pass."""
-    latest_birth = patients.groupBy("patient_id").agg(F.max("birth_date").alias("_latest_birth"))
-    rows = encounters.join(latest_birth, "patient_id", "left")
-    admit, discharge = F.col("admit_date"), F.col("discharge_date")
-    admission_type = F.col("admission_type")
-    return rows.withColumns(
-        {
-            "discharge_before_admit": F.coalesce(discharge < admit, F.lit(False)),
-            "admit_before_birth": F.coalesce(F.col("_latest_birth") > admit, F.lit(False)),
-            "unaccepted_admission_type": F.coalesce(
-                admission_type.isNotNull() & ~admission_type.isin(*ACCEPTED_ADMISSION_TYPES), F.lit(False)
-            ),
-        }
-    )
+def row_rules() -> dict[str, Column]:
+    """Business rules that one encounter row decides, true where broken; NULL inputs pass."""
+    return {
+        "discharge_before_admit": F.col("discharge_date") < F.col("admit_date"),
+        "unaccepted_admission_type": ~F.col("admission_type").isin(*ACCEPTED_ADMISSION_TYPES),
+    }
 
 
-ROW_RULES = ("discharge_before_admit", "admit_before_birth", "unaccepted_admission_type")
+def admissions_before_birth(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """(patient_id, admit_date, stays) of admissions before the patient's latest recorded birth date.
+
+    Stays are counted per patient and day first, so a frequent patient joins one row per day.
+    """
+    days = encounters.groupBy("patient_id", "admit_date").agg(F.count(F.lit(1)).alias("stays"))
+    births = patients.groupBy("patient_id").agg(F.max("birth_date").alias("_latest_birth"))
+    return days.join(births, "patient_id").where("_latest_birth > admit_date").drop("_latest_birth")
 
 
 def check_row_rules(sources: dict[str, DataFrame]) -> DataFrame:
-    flagged = row_rule_flags(sources["encounters"], sources["patients"])
-    broken = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES]))
-    rows = flagged.select("encounter_id", F.explode(broken).alias("rule"))
+    encounters = sources["encounters"]
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in row_rules().items()]))
+    early = admissions_before_birth(encounters, sources["patients"]).drop("stays")
+    rows = encounters.select("encounter_id", F.explode(broken).alias("rule")).unionByName(
+        encounters.join(early, ["patient_id", "admit_date"], "left_semi").select(
+            "encounter_id", F.lit("admit_before_birth").alias("rule")
+        )
+    )
     return rows.groupBy("encounter_id", "rule").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -206,8 +215,10 @@ def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
         checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in contract.required]
         checks += [(f"max_length:{c}", F.count_if(F.length(F.col(c)) > w)) for c, w in contract.widths.items()]
         if name == "encounters":
-            df = row_rule_flags(df, sources["patients"])
-            checks += [(f"{r}:", F.count_if(F.col(r))) for r in ROW_RULES]
+            checks += [(f"{r}:", F.count_if(rule)) for r, rule in row_rules().items()]
+            stays = F.coalesce(F.sum("stays"), F.lit(0))
+            early = admissions_before_birth(df, sources["patients"])
+            frames.append(early.agg(*_report_row(name, "admit_before_birth", None, stays)))
         totals = df.agg(*[count.alias(f"c{i}") for i, (_, count) in enumerate(checks)])
         stacked = F.array(
             *[
@@ -224,7 +235,8 @@ def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
         frames.append(dup.agg(*_report_row(name, "unique", key_label(contract), F.count(F.lit(1)))))
     for child_name, fk in relations():
         missing = orphans(sources[child_name], fk.column, sources[fk.parent_table], fk.parent_column)
-        frames.append(missing.agg(*_report_row(child_name, "foreign_key", fk.column, F.count(F.lit(1)))))
+        orphaned = F.coalesce(F.sum("child_rows"), F.lit(0))
+        frames.append(missing.agg(*_report_row(child_name, "foreign_key", fk.column, orphaned)))
     primary = primary_counts(sources["encounters"], sources["diagnoses"]).agg(
         F.count_if(F.col("primary_rows") == 0).alias("none"), F.count_if(F.col("primary_rows") > 1).alias("several")
     )
