@@ -26,6 +26,8 @@ class TableContract:
     nullable: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
+    # SQL literals of the columns that a new row may leave out.
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def column_names(self) -> list[str]:

@@ -1,10 +1,11 @@
 """CSV sources bound by header name and typed by a table contract.
 
-Files are read with every column as a string, so header names decide the
-binding (reordered and extra columns work; a missing column fails the read)
-and empty fields stay empty strings in string columns. ``apply_contract``
-then converts each column and reports every value that does not convert,
-instead of failing on the first one.
+Each file is bound by its own header, so files of one folder may order their
+columns differently and carry extra ones; a file without a needed column fails
+the read. Every field is read as a string and empty fields stay empty strings.
+``apply_contract`` then converts each column and reports every value that does
+not convert, and every line with too few or too many fields, instead of failing
+on the first one. A record is one line: quoted fields hold no line breaks.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.session import write_stage
 from staylens.sources.contracts import TableContract
+from staylens.sources.feed import clean_line, csv_fields
 
+FIELD_COUNT = "(number of fields)"
 _INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -23,13 +27,32 @@ class MissingColumnsError(ValueError):
 
 
 def read_csv(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
-    """Read UTF-8 CSV (a byte-order mark is dropped) as strings, bound by header name."""
-    raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
-    names = {c.lstrip("\ufeff"): c for c in raw.columns}
-    missing = [c for c in contract.column_names if c not in names]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks columns {missing}")
-    return raw.select(*[F.col(f"`{names[c]}`").alias(c) for c in contract.column_names])
+    """Read UTF-8 CSV (a byte-order mark is dropped) as strings, bound by header name.
+
+    A file's header is its first line that names all columns of the contract; where it is
+    repeated further down it is no record. ``_field_count_ok`` tells lines that have as many
+    fields as their header; the fields of other lines are NULL.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place"),
+        csv_fields(clean_line(F.col("value"))).alias("_fields"),
+    ).where(F.col("value") != "")
+    is_header = F.size(F.array_except(F.array(*map(F.lit, contract.column_names)), "_fields")) == 0
+    headers = write_stage(
+        lines.groupBy("_file").agg(F.min_by(F.when(is_header, F.col("_fields")), F.when(is_header, F.col("_place"))).alias("_header")),
+        "csv-headers",
+    )
+    without = headers.where("_header IS NULL").first()
+    if without:
+        raise MissingColumnsError(f"{without['_file']} lacks some of the columns {contract.column_names}")
+    records = lines.join(headers, "_file").where("_fields <> _header")
+    complete = F.size("_fields") == F.size("_header")
+    position = {c: F.array_position("_header", c).cast("int") for c in contract.column_names}
+    return records.select(
+        *[F.when(complete, F.try_element_at("_fields", at)).alias(c) for c, at in position.items()],
+        complete.alias("_field_count_ok"),
+    )
 
 
 def _convert(raw: Column, type_name: str) -> Column:
@@ -47,7 +70,8 @@ def apply_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
     """Typed columns plus ``_bad_columns``: the columns whose value did not convert.
 
     An empty value of a nullable non-string column becomes NULL; elsewhere an
-    empty or unparsable value is a violation.
+    empty or unparsable value is a violation. A line with a wrong number of
+    fields has one violation, ``FIELD_COUNT``.
     """
     typed, bad = [], []
     for name, type_name in contract.columns:
@@ -58,11 +82,12 @@ def apply_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
         failed = F.when(empty, F.lit(not allowed_empty)).otherwise(converted.isNull())
         typed.append(F.when(empty & F.lit(type_name != "string"), F.lit(None)).otherwise(converted).cast(type_name).alias(name))
         bad.append(F.when(failed, F.lit(name)))
-    return raw.select(*typed, F.array_compact(F.array(*bad)).alias("_bad_columns"))
+    bad_columns = F.when(F.col("_field_count_ok"), F.array_compact(F.array(*bad))).otherwise(F.array(F.lit(FIELD_COUNT)))
+    return raw.select(*typed, bad_columns.alias("_bad_columns"))
 
 
 def conversion_violations(typed: DataFrame, table: str) -> DataFrame:
-    """Count of values that failed conversion, per column."""
+    """Count of values that failed conversion, per column, and of lines with a wrong number of fields."""
     return (
         typed.select(F.explode("_bad_columns").alias("column_name"))
         .groupBy("column_name")
@@ -72,6 +97,17 @@ def conversion_violations(typed: DataFrame, table: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, name: str, contract: TableContract, location: str) -> None:
-    """Create a Parquet table with the contract's columns if it does not exist."""
-    columns = ", ".join(f"`{c}` {t}" for c, t in contract.columns)
+    """Create a Parquet table with the contract's columns and defaults if it does not exist."""
+    columns = ", ".join(
+        f"`{c}` {t}" + (f" DEFAULT {contract.defaults[c]}" if c in contract.defaults else "") for c, t in contract.columns
+    )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+
+
+def append(rows: DataFrame, name: str) -> None:
+    """Add rows to a table made by ``ensure_table``; stored files are not touched.
+
+    Columns are matched by name and those that ``rows`` lacks get their default.
+    """
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    rows.sparkSession.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)

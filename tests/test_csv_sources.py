@@ -6,8 +6,8 @@ import tempfile
 import pytest
 
 from staylens.plans import jobs
-from staylens.sources.contracts import CONTRACTS
-from staylens.sources.csv import MissingColumnsError, apply_contract, read_csv
+from staylens.sources.contracts import CONTRACTS, TableContract
+from staylens.sources.csv import FIELD_COUNT, MissingColumnsError, append, apply_contract, ensure_table, read_csv
 from staylens.sources.sinks import current_run, read_published
 
 # Made-up sample rows for the test, in the five source layouts.
@@ -49,7 +49,7 @@ def test_binding_and_typing(spark):
     e2 = [r for r in enc.collect() if r.encounter_id == "E2"][0]
     assert e2.discharge_date is None and e2.discharge_disposition == "" and e2._bad_columns == []
     facilities = read_csv(spark, paths["facilities"], CONTRACTS["facilities"]).collect()
-    assert [r.facility_name for r in facilities] == ["North General", "South, Annex"]
+    assert sorted(r.facility_name for r in facilities) == ["North General", "South, Annex"]
 
 
 def test_missing_column_fails(spark):
@@ -74,3 +74,33 @@ def test_load_all_or_nothing(spark):
     assert result["encounters"].violation_count >= 2
     assert current_run(spark, target) == run
     assert read_published(spark, target, "encounters").count() == 2
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    """Made-up files with other column orders, a repeated header, and short and long lines."""
+    root, paths = _write({"facilities": "facility_id,facility_name,region\n1,North,N\n2,Short\n3,Long,L,more\n\n"})
+    with open(f"{paths['facilities']}/other.csv", "w", encoding="utf-8") as fh:
+        fh.write("\ufeffregion,note,facility_id,facility_name\r\nS,x,4,South\r\nregion,note,facility_id,facility_name\r\nE,,5,\r\n")
+    contract = CONTRACTS["facilities"]
+    rows = sorted(map(tuple, apply_contract(read_csv(spark, paths["facilities"], contract), contract).collect()), key=str)
+    assert rows == sorted(
+        [(1, "North", "N", []), (4, "South", "S", []), (5, "", "E", [])] + 2 * [(None, "", "", [FIELD_COUNT])], key=str
+    )
+    with open(f"{paths['facilities']}/third.csv", "w", encoding="utf-8") as fh:
+        fh.write("facility_id,region\n6,W\n")
+    with pytest.raises(MissingColumnsError):
+        read_csv(spark, paths["facilities"], contract)
+
+
+def test_appended_rows_take_defaults(spark):
+    contract = TableContract("counts", (("stay", "string"), ("encounter_count", "int"), ("note", "string")), ("stay",), defaults={"encounter_count": "1"})
+    location = tempfile.mkdtemp(prefix="staylens-table-")
+    for _ in range(2):
+        ensure_table(spark, "stay_counts", contract, location)
+    try:
+        append(spark.createDataFrame([("x", "E1")], "note string, stay string"), "stay_counts")
+        append(spark.createDataFrame([("E2", 5)], "stay string, encounter_count int"), "stay_counts")
+        append(spark.createDataFrame([], "stay string"), "stay_counts")
+        assert sorted(map(tuple, spark.table("stay_counts").collect())) == [("E1", 1, "x"), ("E2", 5, None)]
+    finally:
+        spark.sql("DROP TABLE stay_counts")
