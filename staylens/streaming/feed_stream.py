@@ -1,11 +1,14 @@
 """Structured Streaming over the delivery feed.
 
 Deliveries land as Parquet files of feed lines in a landing folder; a file
-stream reads them in arrival order, one or more files per micro-batch. Each
-micro-batch is handled by ``foreachBatch`` with ordinary DataFrame code and
-writes only what it derived from its own input, under a folder named by its
+stream reads them in arrival order, one or more files per micro-batch. A
+delivery may be spread over several files and micro-batches: each batch judges
+the deliveries it touches as a whole, with their lines from earlier batches.
+Each micro-batch is handled by ``foreachBatch`` with ordinary DataFrame code and
+writes only what it derived from those deliveries, under a folder named by its
 batch id:
 
+    <target>/lines/batch_id=N        lines as they came
     <target>/changes/batch_id=N      winning feed line per touched stay
     <target>/deliveries/batch_id=N   ledger of deliveries seen
     <target>/quality/batch_id=N      per-delivery quality figures
@@ -110,21 +113,20 @@ class FeedStream:
         if _read_part(spark, target, "flags") is None:
             # Flags of the base table, before any delivery.
             _write_batch(flags_for(base_state(self.encounters)).withColumn("batch_id", F.lit(-1)), target, "flags", -1)
-        lines = deliveries(batch).persist()
+        _write_batch(batch.select(*FEED_SCHEMA.names), target, "lines", batch_id)
+        lines = deliveries(self._whole_deliveries(batch, batch_id)).persist()
         classified = classify_lines(lines).persist()
-        seen = _read_part(spark, target, "deliveries", batch_id)
         here = lines.select(*DELIVERY).distinct()
+        seen = _read_part(spark, target, "deliveries", batch_id)
+        arrivals = here if seen is None else here.unionByName(seen.select(*DELIVERY))
+        first = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
         # Redelivery: an earlier arrival of the same file name, here or before.
-        summary = delivery_summary(classified, lines)
-        if seen is not None:
-            known = seen.select("file_name").distinct().withColumn("_known", F.lit(True))
-            summary = summary.join(known, "file_name", "left").withColumn(
-                "redelivery", F.col("redelivery") | F.col("_known").isNotNull()
-            ).drop("_known")
-            fresh = here.join(seen.select("file_name"), "file_name", "left_anti")
-        else:
-            fresh = here
-        first = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        summary = (
+            delivery_summary(classified, lines)
+            .join(first.withColumnRenamed("arrived_at", "_first"), "file_name")
+            .withColumn("redelivery", F.col("arrived_at") > F.col("_first"))
+            .drop("_first")
+        )
         good = classified.where(F.col("reason").isNull()).join(first, DELIVERY, "left_semi")
         changes = latest_per_stay(good).persist()
         _write_batch(changes, target, "changes", batch_id)
@@ -155,13 +157,25 @@ class FeedStream:
         classified.unpersist()
         lines.unpersist()
 
-    def start(self, landing_dir: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True):
-        stream = (
-            self.spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir)
-        )
+    def _whole_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with the earlier lines of its deliveries.
+
+        Batches follow arrival, so the time filter skips nearly all stored files.
+        """
+        batch = batch.select(*FEED_SCHEMA.names)
+        oldest = batch.agg(F.min("arrived_at")).first()[0]
+        earlier = _read_part(self.spark, self.target, "lines", batch_id)
+        if earlier is None or oldest is None:
+            return batch
+        earlier = earlier.where(F.col("arrived_at") >= F.lit(oldest)).select(*FEED_SCHEMA.names)
+        return batch.unionByName(earlier.join(batch.select(*DELIVERY).distinct(), DELIVERY, "left_semi"))
+
+    def start(self, landing_dir: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True):
+        """Process the landed files; by default all new ones together."""
+        reader = self.spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        stream = reader.parquet(landing_dir)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
@@ -171,10 +185,16 @@ class FeedStream:
         return current_state(self.spark, self.encounters, self.target).select(*OUTPUT_COLUMNS)
 
     def quality(self) -> DataFrame:
-        return self.spark.read.parquet(_path(self.target, "quality")).drop("batch_id")
+        """The latest figures of each delivery."""
+        figures = self.spark.read.parquet(_path(self.target, "quality"))
+        row = F.struct(*[c for c in figures.columns if c != "batch_id"])
+        return figures.groupBy(*DELIVERY).agg(F.max_by(row, "batch_id").alias("_r")).select("_r.*")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(_path(self.target, "quarantine")).drop("batch_id")
+        """Lines that cannot be loaded, as last judged."""
+        judged = self.spark.read.parquet(_path(self.target, "quality")).groupBy(*DELIVERY).agg(F.max("batch_id").alias("batch_id"))
+        lines = self.spark.read.parquet(_path(self.target, "quarantine"))
+        return lines.join(judged, [*DELIVERY, "batch_id"], "left_semi").drop("batch_id")
 
     def flags(self) -> DataFrame:
         """Latest revision of each stay's flag, for stays of the current state."""
