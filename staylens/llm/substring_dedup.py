@@ -19,8 +19,10 @@ as a whole:
 Each task sends only the first of its equal suffixes, so a passage that a large share of all
 documents contains costs its group one entry per task.
 
-Rules: words are separated by ASCII white space and compared unchanged. NULL has no words. Ids
-identify documents; rows that repeat an id count as one document's text each and are cut alike.
+Rules: words are separated by ASCII white space and compared unchanged. NULL has no words. Rows
+that repeat an id are each cut on their own: a run is a repeat when it also starts under a smaller
+id, or nearer to the beginning of a text with the same id. So identical rows don't empty each
+other. Texts without an id are returned whole.
 """
 
 from __future__ import annotations
@@ -45,8 +47,8 @@ _GROUP_BYTES = 64 << 20
 _GROUP_SUFFIXES = 2_000_000
 _PREFIX_BITS = 12
 _COMPARE, _KNOWN, _COUNTS = 0, 1, 2
-_BLOBS = "kind int, part int, docs binary, high binary, low binary, starts binary"
-_TYPES = {"docs": np.int64, "high": np.uint64, "low": np.uint32, "starts": np.int32}
+_BLOBS = "kind int, part int, docs binary, texts binary, high binary, low binary, starts binary"
+_TYPES = {"docs": np.int64, "texts": np.uint32, "high": np.uint64, "low": np.uint32, "starts": np.int32}
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -90,14 +92,19 @@ def window_edges(four: np.ndarray, eight: np.ndarray) -> tuple[np.ndarray, np.nd
     return (eight[:n] >> top << top) | (eight[8 : 8 + n] >> top), (four[16 : 16 + n] >> top).astype(np.uint32)
 
 
+def text_number(text: bytes) -> int:
+    """Tells the texts apart that share an id."""
+    return xxhash.xxh32_intdigest(text)
+
+
 def _texts(batches):
-    """Rows with at least one whole window, in chunks of bounded size."""
+    """Rows with at least one whole window, in chunks of bounded size: id, text number, run hashes, other columns."""
     rows, size = [], 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             words = (row[1] or b"").split()
             if len(words) >= WINDOW and row[0] is not None:
-                rows.append((row[0], *run_hashes(words), *row[2:]))
+                rows.append((row[0], text_number(row[1]), *run_hashes(words), *row[2:]))
                 size += len(row[1])
             if size >= _CHUNK_BYTES:
                 yield rows
@@ -132,6 +139,24 @@ def _firsts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _split_repeats(high, low, docs, starts, texts) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the suffixes that start first among equal ones, and of those that repeat them.
+
+    Rows that are the same in every respect are returned once.
+    """
+    order = np.lexsort((texts, starts, docs, low, high))
+    if not len(order):
+        return order, order
+    other_window, other_place, other_text = (
+        np.concatenate([[True], np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])])
+        for keys in ((high, low), (docs, starts), (texts,))
+    )
+    first = order[np.flatnonzero(other_window)[np.cumsum(other_window) - 1]]
+    repeats = (docs[order] != docs[first]) | (starts[order] != starts[first])
+    once = other_window | other_place | other_text
+    return order[once & ~repeats], order[once & repeats]
+
+
 def _gram_sender(parts: int):
     """Send each text's window grams to be counted, and count suffixes by prefix."""
 
@@ -139,7 +164,7 @@ def _gram_sender(parts: int):
         counts = np.zeros(1 << _PREFIX_BITS, np.int64)
         for rows in _texts(batches):
             docs, grams, repeated = [], [], []
-            for doc, _, eight in rows:
+            for doc, _, _, eight in rows:
                 counts += np.bincount(eight >> np.uint64(64 - _PREFIX_BITS), minlength=len(counts))
                 own, ordered = np.unique(window_grams(eight)), np.sort(eight)
                 docs.append(np.full(len(own), doc))
@@ -206,20 +231,20 @@ def _suffix_sender(groups: PrefixGroups):
     def run(batches):
         for rows in _texts(batches):
             columns = []
-            for doc, four, eight, grams in rows:
+            for doc, text, four, eight, grams in rows:
                 wanted = np.sort(np.array(grams, np.int64).view(np.uint64))
                 own = window_grams(eight)
                 starts = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
                 high, low = window_edges(four, eight)
-                columns.append((high[starts], low[starts], np.full(len(starts), doc), starts))
-            high, low, docs, starts = map(np.concatenate, zip(*columns))
-            order, new = _firsts(high, low, docs, starts)
-            sent, known = np.sort(order[new]), np.sort(order[~new])
+                numbers = np.full(len(starts), text, np.uint32)
+                columns.append((high[starts], low[starts], np.full(len(starts), doc), starts, numbers))
+            high, low, docs, starts, texts = map(np.concatenate, zip(*columns))
+            sent, known = map(np.sort, _split_repeats(high, low, docs, starts, texts))
             for kind, rest in ((_COMPARE, sent), (_KNOWN, known)):
                 if len(rest):
                     part = groups.of(high[rest]) if kind == _COMPARE else docs[rest] % groups.number
                     edges = {"high": high[rest], "low": low[rest]} if kind == _COMPARE else {}
-                    yield _blobs(kind, part, docs=docs[rest], starts=starts[rest], **edges)
+                    yield _blobs(kind, part, docs=docs[rest], starts=starts[rest], texts=texts[rest], **edges)
 
     return run
 
@@ -228,33 +253,39 @@ def _tree_builder(parts: int):
     """Build one subtree; below each node at full depth all suffixes but the first are repeats."""
 
     def deep_nodes(table: pa.Table) -> pa.Table:
-        high, low, docs, starts = _unpack(table, _COMPARE, "high", "low", "docs", "starts")
-        order, new = _firsts(high, low, docs, starts)
-        more_docs, more_starts = _unpack(table, _KNOWN, "docs", "starts")
-        docs = np.concatenate([docs[order[~new]], more_docs])
-        starts = np.concatenate([starts[order[~new]], more_starts])
-        return pa.Table.from_batches([_blobs(_KNOWN, docs % parts, docs=docs, starts=starts)])
+        own = ("docs", "starts", "texts")
+        suffixes = _unpack(table, _COMPARE, "high", "low", *own)
+        _, repeats = _split_repeats(*suffixes)
+        found = {
+            name: np.concatenate([values[repeats], known])
+            for name, values, known in zip(own, suffixes[2:], _unpack(table, _KNOWN, *own))
+        }
+        return pa.Table.from_batches([_blobs(_KNOWN, found["docs"] % parts, **found)])
 
     return deep_nodes
 
 
 def _by_document(table: pa.Table) -> pa.Table:
-    """One row per document with the starts of its repeats."""
-    docs, starts = _unpack(table, _KNOWN, "docs", "starts")
-    order = np.lexsort((starts, docs))
+    """One row per id with the starts of its repeats and the texts that they lie in."""
+    docs, starts, texts = _unpack(table, _KNOWN, "docs", "starts", "texts")
+    order = np.argsort(docs, kind="stable")
     found, first = np.unique(docs[order], return_index=True)
-    pieces = np.split(starts[order], first[1:])[: len(found)]
-    return pa.table({"doc_id": pa.array(found, pa.int64()), "starts": pa.array([p.tobytes() for p in pieces], pa.binary())})
+    packed = {
+        name: pa.array([p.tobytes() for p in np.split(values[order], first[1:])[: len(found)]], pa.binary())
+        for name, values in (("starts", starts), ("texts", texts))
+    }
+    return pa.table({"doc_id": pa.array(found, pa.int64()), **packed})
 
 
 def _cut(batches):
     """Remove the covered words of each text."""
     for batch in batches:
         rows = []
-        for doc, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, text, packed, numbers in zip(*(c.to_pylist() for c in batch.columns)):
             words, removed = (text or b"").split(), 0
             if packed:
-                starts = np.unique(np.frombuffer(packed, np.int32))
+                own = np.frombuffer(numbers, np.uint32) == text_number(text or b"")
+                starts = np.unique(np.frombuffer(packed, np.int32)[own])
                 change = np.zeros(len(words) + 1, np.int32)
                 change[starts] += 1
                 change[starts + WINDOW] -= 1
@@ -303,7 +334,7 @@ def remove_repeats(
         .groupBy("part")
         .applyInArrow(_tree_builder(parts), _BLOBS)
         .groupBy("part")
-        .applyInArrow(_by_document, "doc_id long, starts binary")
+        .applyInArrow(_by_document, "doc_id long, starts binary, texts binary")
     )
     marked = by_doc.join(repeats, "doc_id", "left")
     return marked.mapInArrow(_cut, RESULT + ", kept_text string") if with_text else marked.mapInArrow(_without_text, RESULT)

@@ -39,6 +39,14 @@ def test_tables_match_brute_force(spark, sf001):
     assert {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs).collect()} == {i: w[:3] for i, w in want.items()}
 
 
+def test_rows_that_repeat_an_id_are_cut_on_their_own(spark, prose):
+    passage, other = prose(1, 40), prose(2, 30)
+    rows = [(1, passage), (1, passage), (2, other), (2, f"new {other} {passage}"), (2, "short"), (None, passage), (None, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), with_text=True).collect()
+    want = [(1, passage), (1, passage), (2, other), (2, "new"), (2, "short"), (None, passage), (None, "")]
+    assert sorted((r.doc_id or 0, r.kept_text) for r in got) == sorted((i or 0, t) for i, t in want)
+
+
 def test_frequent_prefixes_get_longer():
     groups = PrefixGroups({0: 10, 1: 10, 2: 1000, 3: 60, 4: 60}, 100)
     high = np.array([0 << 52, 1 << 52, (2 << 52) | 0x00000001, (2 << 52) | 0xFFFFFFFF, 3 << 52, 4 << 52], np.uint64)
