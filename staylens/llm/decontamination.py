@@ -174,7 +174,31 @@ def benchmark_overlaps(
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], RESULT)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that overlap a benchmark item; all columns are returned."""
-    leaks = benchmark_overlaps(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs[id_col] == leaks["_leak"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    min_words: int = 13,
+    min_share: float = 0.8,
+    block_words: int = 2_000_000,
+) -> DataFrame:
+    """``docs`` without the rows that overlap a benchmark item; all columns are returned.
+
+    Each row is judged where it lies, so rows that share an id don't affect each other. What one
+    block of items leaves is passed on to the next.
+    """
+    place = docs.columns.index(text_col)
+
+    def without(shared):
+        def run(batches):
+            overlaps = shared.value.overlaps
+            for batch in batches:
+                clean = [next(overlaps(t, min_words, min_share), None) is None for t in batch.column(place).to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        return run
+
+    for block in _item_blocks(benchmark, item_col, text_col, block_words):
+        docs = docs.mapInArrow(without(docs.sparkSession.sparkContext.broadcast(SeedIndex(block))), docs.schema)
+    return docs

@@ -176,7 +176,20 @@ def predict_languages(
 
 
 def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the documents whose language can't be told; all columns are returned."""
-    rejected = predict_languages(docs, id_col, text_col, lang_col).where(F.col("lang_pred") == UNDETERMINED)
-    rejected = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs[id_col] == rejected["_rejected"], "left_anti")
+    """``docs`` without the rows whose language can't be told; all columns are returned.
+
+    Each row is judged where it lies, so rows that share an id don't affect each other.
+    """
+    labelled = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
+    )
+    shared = docs.sparkSession.sparkContext.broadcast(train_language_model(labelled))
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        predict = shared.value.predict
+        for batch in batches:
+            told = [predict(t)[0] != UNDETERMINED for t in batch.column(place).to_pylist()]
+            yield batch.filter(pa.array(told, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -59,16 +59,23 @@ def simhash(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every whole text, as a signed 64-bit integer."""
+    """(doc_id, text_number, fp): the fingerprint of every whole text, as a signed 64-bit integer.
+
+    ``text_number`` tells rows apart that share an id.
+    """
 
     def run(batches):
         for batch in batches:
             fps = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(fps.view(np.int64))], names=["doc_id", "text_number", "fp"]
+            )
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, fp long"
-    )
+    return docs.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).cast("binary").alias("text"),
+        F.xxhash64(text_col).alias("text_number"),
+    ).mapInArrow(run, "doc_id long, text_number long, fp long")
 
 
 def variants(fps: DataFrame) -> DataFrame:
@@ -168,6 +175,19 @@ def fingerprint_links(fps: DataFrame) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """(doc_id, text_number, fp, component, component_id); ``component`` is a fingerprint of the group."""
+    marked = write_stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    firsts = write_stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-ids")
+    groups = connected_components(fingerprint_links(firsts), "a", "b")
+    labelled = firsts.join(groups, firsts["fp"] == groups["node"], "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component")
+    )
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_fp = write_stage(labelled.join(smallest, "component").select("fp", "component", "component_id"), "fingerprint-groups")
+    return marked.join(by_fp, "fp")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3
 ) -> DataFrame:
@@ -176,24 +196,28 @@ def near_duplicate_groups(
     ``component_id`` is the smallest doc_id that the document reaches over links, itself
     included. NULL and empty texts share fingerprint zero and are linked like any other.
     """
-    marked = write_stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    firsts = write_stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-ids")
-    groups = connected_components(fingerprint_links(firsts), "a", "b")
-    labelled = firsts.join(groups, firsts["fp"] == groups["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_fp = write_stage(labelled.join(smallest, "component").select("fp", "component_id"), "fingerprint-groups")
-    return marked.join(by_fp, "fp").select(
+    return _grouped(docs, id_col, text_col, shingle_words).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; all columns are returned."""
-    dropped = (
-        near_duplicate_groups(docs, id_col, text_col)
-        .where("doc_id <> component_id")
-        .select(F.col("doc_id").alias("_dropped"))
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id; all columns are returned.
+
+    Rows are found again by id and text. Of different texts in a group that share the smallest id
+    one stays; rows that repeat both id and text are one document.
+    """
+    rows = write_stage(_grouped(docs, id_col, text_col, shingle_words).drop("fp"), "near-duplicate-rows")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    several = (
+        rows.where(is_first)
+        .groupBy("component")
+        .agg(F.min("text_number").alias("kept_number"), F.max("text_number").alias("last_number"))
+        .where("kept_number < last_number")
+    )
+    tied = rows.where(is_first).join(several, "component").where("text_number <> kept_number")
+    dropped = write_stage(
+        rows.where(~is_first).select("doc_id", "text_number").unionByName(tied.select("doc_id", "text_number")), "near-duplicates"
     )
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    same = docs[id_col].cast("long").eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs[text_col]) == dropped["text_number"])
+    return docs.join(dropped, same, "left_anti")

@@ -54,8 +54,10 @@ def test_every_planted_item_is_found_in_the_tables(spark, sf001):
 
 
 def test_leaking_documents_go(spark, prose):
-    docs = spark.createDataFrame([(1, prose(1, 50), "a"), (2, prose(2, 50), "b"), (3, None, None)], DOCS)
-    items = spark.createDataFrame([(9, prose(1, 50), None)], ITEMS)
-    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3]
-    assert drop_contaminated(docs, items.limit(0)).count() == 3
+    rows = [(1, prose(1, 50), "a"), (1, prose(4, 50), "c"), (2, prose(2, 50), "b"), (3, None, None), (None, prose(5, 50), "d")]
+    docs = spark.createDataFrame(rows, DOCS)
+    items = spark.createDataFrame([(9, prose(1, 50), None), (8, prose(5, 50), None)], ITEMS)
+    for block_words in (2_000_000, 40):
+        assert {tuple(r) for r in drop_contaminated(docs, items, block_words=block_words).collect()} == set(rows[1:4])
+    assert drop_contaminated(docs, items.limit(0)).count() == 5
     assert drop_contaminated(docs.limit(0), items).count() == 0

@@ -82,3 +82,12 @@ def test_one_document_of_each_group_stays(spark, prose):
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp string")
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [1, 3, 4]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark, prose):
+    a, b, c = (prose(s, 200) for s in (1, 2, 3))
+    near = a + " end"
+    rows = [(1, a), (5, near), (5, b), (6, c), (6, c + " end"), (None, prose(4, 200)), (None, prose(5, 200)), (None, a)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.text for r in kept}
+    assert len(kept) == 5 and {a, b, prose(4, 200), prose(5, 200)} < texts and len(texts & {c, c + " end"}) == 1
