@@ -14,7 +14,8 @@ Equal payloads of at least ``min_shared`` bytes are stored once: the page with t
 holds the response, the others are revisits that refer to it.
 
 Rules: NULL html is an empty payload, a NULL URL has no target header, and line breaks in URLs
-are percent-encoded. Rows that repeat an id are each written.
+are percent-encoded. Rows that repeat an id are each written. A page without an id never holds the
+response for pages that have one.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ def revisits(pages: DataFrame, min_shared: int) -> DataFrame:
     )
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
     shared = write_stage(shared.where("pages > 1").drop("pages"), "shared-payloads")
-    return digests.join(shared, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    others = digests.join(shared, "digest").where("page_id IS NULL OR page_id <> refers_to")
+    return others.where("refers_to IS NOT NULL").select("page_id", "digest", "refers_to").distinct()
 
 
 def _shards(pages: DataFrame, shard_bytes: int, blocks: int = 10_000) -> DataFrame:
@@ -138,9 +140,11 @@ def write_archives(
     system.create_dir(f"{folder}{temporary[len(target):]}", recursive=True)
     # The digest is part of the key because rows that repeat an id may differ in their html.
     shared = write_stage(revisits(pages, min_shared), "revisits")
-    marked = _shards(pages, shard_bytes).withColumn("digest", F.sha1(_payload())).join(shared, ["page_id", "digest"], "left")
+    dealt_pages = _shards(pages, shard_bytes)
+    same = dealt_pages["page_id"].eqNullSafe(shared["page_id"]) & (F.sha1(_payload()) == shared["digest"])
     dealt = (
-        marked.select("shard", "page_id", "url", _payload().alias("payload"), "refers_to")
+        dealt_pages.join(shared, same, "left")
+        .select("shard", dealt_pages["page_id"], "url", _payload().alias("payload"), "refers_to")
         .repartition("shard")
         .sortWithinPartitions("shard", "page_id", "url", "payload")
     )

@@ -41,9 +41,10 @@ def test_no_pages(spark, tmp_path):
 
 def test_pages_that_share_an_id_are_judged_by_their_payload(spark, tmp_path):
     shared, own = "x" * 1000, "y" * 1000
-    rows = [(1, None, shared), (1, None, own), (2, None, shared)]
+    rows = [(1, None, shared), (1, None, own), (2, None, shared), (None, None, own), (None, None, "z" * 1000)]
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "repeated"))
     got = [(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in read_archives(spark, str(tmp_path / "repeated")).collect()]
-    digests = [hashlib.sha1(text.encode()).hexdigest() for text in (shared, own)]
+    digests = [hashlib.sha1(text.encode()).hexdigest() for text in (shared, own, "z" * 1000)]
     want = [(1, digests[0], "revisit", 2), (1, digests[1], "response", None), (2, digests[0], "response", None)]
+    want += [(None, digests[1], "revisit", 1), (None, digests[2], "response", None)]
     assert sorted(got, key=str) == sorted(want, key=str)
