@@ -42,3 +42,25 @@ def test_templates_like_blocked_ones_are_rejected(spark):
     assert judged == {("shop.net", "/item/*", "block"), ("news.net", "/b/*", "allow"), ("wide.net", "/*/x", "allow")}
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_only_labelled_templates_are_rejected(spark):
+    rules = [("block", "a.com/de/"), ("block", "a.com/x/p/1"), ("allow", "a.com/x/q/1"), ("allow", "a.com/fr/")]
+    rules += [("block", f"b.com/{w}/{d}") for w in ("k", "l", "m") for d in range(1, 9)] + [("allow", "b.com/n/1")]
+    urls = [f"http://a.com/{w}/{n}" for w in ("de", "en") for n in range(60)]
+    urls += [f"http://a.com/x/{w}/{d}{n}" for w in "pqr" for d in (1, 2) for n in range(30)]
+    # Eight labelled URLs are too few on their own, but three alike siblings have 24.
+    urls += [f"http://b.com/{w}/{n}" for w in "klmn" for n in range(1, 10)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    judged = {(r.host, r.template, r.verdict) for r in judge_urls(pages, rules).collect() if r.rule is None}
+    blocked = {("a.com", "/x/p/*"), ("b.com", "/k/*"), ("b.com", "/l/*"), ("b.com", "/m/*")}
+    allowed = {("a.com", "/en/*"), ("a.com", "/x/q/*"), ("a.com", "/x/r/*"), ("b.com", "/n/*")}
+    assert judged == {(*t, "block") for t in blocked} | {(*t, "allow") for t in allowed}
+
+
+def test_crowded_branches_leave_their_neighbours_alone(spark):
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    urls = [f"http://a.com/user/{w}/{v}" for w in names for v in (w + "x", w + "y")] + ["http://a.com/help/me/now"]
+    urls.append("http://a.com/" + "/".join("abcdefghijklmnop"))
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), []).collect()
+    assert {r.template for r in got} == {"/user/*/*", "/help/me/now", "/" + "/".join("abcdefghijklmnop")}
