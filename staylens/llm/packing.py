@@ -9,14 +9,16 @@ the counts per length. A combination is used again for as long as the counts all
 plan has a few thousand combinations at most, for any number of documents. Pieces then find
 their places in parallel from their rank among pieces of equal length.
 
-Rules: a document's token ids are those of its text, markup-like strings included as ordinary
-text, followed by one separator id. NULL counts as the empty text, which is one separator.
+Rules: a document's token ids are those that the vocabulary's tokenizer file gives for its text,
+followed by one separator id. A string that the file lists as an added token, such as an
+end-of-text mark, so becomes that token. NULL counts as the empty text, which is one separator.
 Only documents longer than a sequence are cut; all their pieces but the first are full.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -44,15 +46,20 @@ class _Encoder(dict):
     The split pattern never joins characters across a single space, except that the space
     belongs to the word after it. So parts can be encoded one by one, and frequent ones are
     remembered, which is several times faster than encoding whole texts. Texts with runs of
-    white space are encoded whole.
+    white space are encoded whole, and texts that hold an added token by the tokenizer file.
     """
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, tokenizer_path: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(ranks_path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(tokenizer_path, encoding="utf-8") as file:
+            added = [re.escape(token["content"]) for token in json.load(file)["added_tokens"]]
+        self.added = re.compile("|".join(added)) if added else None
+        self.tokenizer = Tokenizer.from_file(tokenizer_path) if added else None
 
     def raw(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -64,6 +71,8 @@ class _Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.added and self.added.search(text):
+            return np.array(self.tokenizer.encode(text).ids, "<u4").tobytes()
         if _SPACE_RUN.search(text):
             return self.raw(text)
         first, *rest = text.split(" ")
@@ -76,7 +85,7 @@ _ENCODERS: dict[str, _Encoder] = {}
 def encoder(ranks_path: str) -> _Encoder:
     """The encoder of this process; Python workers keep it from task to task."""
     if ranks_path not in _ENCODERS:
-        _ENCODERS[ranks_path] = _Encoder(ranks_path)
+        _ENCODERS[ranks_path] = _Encoder(ranks_path, os.path.splitext(ranks_path)[0] + ".json")
     return _ENCODERS[ranks_path]
 
 
@@ -97,7 +106,7 @@ def tokenised_pieces(
     """One row per piece: doc_id, piece, start, length, ids_crc32, and the token ids on request.
 
     ``ranks_path`` is the vocabulary's rank file, by default the byte-level one in the folder
-    that TOKENIZER_DIR names.
+    that TOKENIZER_DIR names. The tokenizer file lies beside it, with the ending ``.json``.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     separator = np.array([SEPARATOR], "<u4").tobytes()

@@ -9,12 +9,12 @@ from staylens.llm.packing import assemble_sequences, fullest_fill, pack_document
 
 # Made-up texts that exercise white space, scripts and marker-like strings.
 ODD = [None, "", " ", "  a  b ", "a\n\nb", "a \n b\n", "it's  we'll\tgo", "ÀÉ ñ 漢字 🙂 x", "12 345,6 --- !!", " a  b", "a" * 5000]
+ODD += ["<|endoftext|>", "one  text <|endoftext|> another\n<|endoftext|><|endoftext|>", "<|endoftext |> <|endoftext"]
 
 
 def token_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    return tokenizer.encode(text or "").ids + [0]
 
 
 def test_pieces_fill_sequences_without_gaps(spark, prose):
