@@ -10,8 +10,8 @@ fixed number of columns. The machines are trained on at most ``per_language`` la
 of each language, chosen by a hash of their id; prediction reads every whole text.
 
 Rules: a text that is NULL or has no letter is ``und`` with score 0. With one learned language
-every other text gets it; with none every text is ``und``. Languages missing from ``FAMILIES``
-form a family of their own.
+every other text gets it; with none every text is ``und``, but ``drop_undetermined`` then still keeps
+every text with a letter. Languages missing from ``FAMILIES`` form a family of their own.
 """
 
 from __future__ import annotations
@@ -47,6 +47,10 @@ _CHUNK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and _LETTER.search(text))
+
+
 def trigram_profile(text: str) -> np.ndarray:
     """Relative frequencies of hashed byte trigrams, scaled by the number of columns."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
@@ -108,7 +112,7 @@ class LanguageModel:
         return best, won[best][2]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.families or not _LETTER.search(text):
+        if not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
         margins = dict(zip(self.pairs, self.weights @ trigram_profile(text) + self.bias))
         family, sure = self._winner("family:", sorted(self.families), margins)
@@ -178,7 +182,8 @@ def predict_languages(
 def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows whose language can't be told; all columns are returned.
 
-    Each row is judged where it lies, so rows that share an id don't affect each other.
+    Each row is judged where it lies, so rows that share an id don't affect each other. When no
+    row has a language to learn from, only texts that are NULL or have no letter are dropped.
     """
     labelled = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -187,9 +192,10 @@ def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     place = docs.columns.index(text_col)
 
     def run(batches):
-        predict = shared.value.predict
+        model = shared.value
         for batch in batches:
-            told = [predict(t)[0] != UNDETERMINED for t in batch.column(place).to_pylist()]
+            texts = batch.column(place).to_pylist()
+            told = [model.predict(t)[0] != UNDETERMINED if model.families else has_letter(t) for t in texts]
             yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

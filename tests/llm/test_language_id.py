@@ -27,3 +27,9 @@ def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in predict_languages(docs).collect()] == [(1, False, UNDETERMINED, 0.0)]
     assert predict_languages(docs.limit(0)).count() == 0
+
+
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(1, "some words", None), (2, "ещё слова", None), (3, None, None), (4, "", None), (5, "12 !!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in drop_undetermined(docs).collect()} == set(rows[:2])
