@@ -2,8 +2,8 @@
 
 Texts are compared as lower-cased words. A seed is a fixed mask over a short run of words: its
 hash reads some positions and ignores the others, so a passage still hits when a word at an
-ignored position was changed. Three masks with different gaps are used together. Hashes of the
-benchmark meet the hashes of every document position, and each hit is then verified: the
+ignored position was changed. Four masks with different gaps are used together; no three changed
+words inside a passage of 15 words or more escape all of them. Hashes of the benchmark meet the hashes of every document position, and each hit is then verified: the
 benchmark item is laid over the document at the hit's alignment, and the overlap counts when
 the best stretch holds at least ``min_words`` words of which ``min_share`` are equal.
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Word positions that each seed reads, within a span of eight words.
-SEEDS = ((0, 1, 2, 4, 7), (0, 1, 3, 5, 7), (0, 2, 5, 6, 7))
+SEEDS = ((0, 1, 2, 4, 7), (0, 1, 3, 5, 7), (0, 2, 5, 6, 7), (0, 1, 5, 6, 7))
 SPAN = 8
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -55,17 +55,15 @@ def best_stretch(equal: np.ndarray, min_words: int, min_share: float) -> tuple[i
     The stretch starts and ends on equal words. None when it is shorter than ``min_words``.
     """
     score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_share, -min_share))]).round(9)
-    # The earliest start whose running score is not above the score at the end.
-    lowest = np.minimum.accumulate(score)
-    starts = np.searchsorted(-lowest, -score, side="left")
-    lengths = np.arange(len(score)) - starts
-    end = int(np.argmax(lengths))
-    start = int(starts[end])
-    hits = np.flatnonzero(equal[start:end])
-    if not len(hits):
+    # The earliest start on an equal word whose running score is not above the score at the end.
+    lowest = np.minimum.accumulate(np.where(equal, score[:-1], np.inf))
+    starts = np.searchsorted(-lowest, -score[1:], side="left")
+    lengths = np.where(equal, np.arange(1, len(score)) - starts, 0)
+    if not lengths.any():
         return None
-    start, end = start + int(hits[0]), start + int(hits[-1]) + 1
-    return (start, end - start, len(hits)) if end - start >= min_words else None
+    end = int(np.argmax(lengths))
+    start, words = int(starts[end]), int(lengths[end])
+    return (start, words, int(equal[start : end + 1].sum())) if words >= min_words else None
 
 
 class SeedIndex:

@@ -1,6 +1,9 @@
 import re
+from itertools import combinations
 
-from staylens.llm.decontamination import benchmark_overlaps, drop_contaminated
+import numpy as np
+
+from staylens.llm.decontamination import SeedIndex, benchmark_overlaps, best_stretch, drop_contaminated
 
 DOCS = "doc_id long, text string, item_id string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -61,3 +64,24 @@ def test_leaking_documents_go(spark, prose):
         assert {tuple(r) for r in drop_contaminated(docs, items, block_words=block_words).collect()} == set(rows[1:4])
     assert drop_contaminated(docs, items.limit(0)).count() == 5
     assert drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_best_stretch_matches_all_stretches():
+    # Twelve equal words, five others, then thirteen words of which eleven are equal.
+    assert best_stretch(np.array([1] * 12 + [0] * 5 + [1] * 5 + [0] * 2 + [1] * 6, bool), 13, 0.8) == (17, 13, 11)
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        equal = rng.random(rng.integers(1, 40)) < rng.choice([0.5, 0.7, 0.9])
+        ends = np.flatnonzero(equal)
+        lengths = [b - a + 1 for a in ends for b in ends if b >= a and equal[a : b + 1].sum() >= 0.8 * (b - a + 1) - 1e-9]
+        found = best_stretch(equal, 5, 0.8)
+        assert (found[1] if found else 0) == (max(lengths) if lengths and max(lengths) >= 5 else 0)
+
+
+def test_three_changed_words_are_found_wherever_they_are():
+    for n in (15, 16, 17):
+        words = [f"w{i}" for i in range(n)]
+        index = SeedIndex([(1, words)])
+        for changed in combinations(range(1, n - 1), 3):
+            text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+            assert list(index.overlaps(text, 13, 0.8)) == [(1, 0, 0, n, n - 3)], changed
