@@ -1,20 +1,19 @@
-"""Repeated passages removed from texts, found with prefix-partitioned suffix trees.
+"""Repeated passages removed from texts, found by hashes of fixed windows of words.
 
 Every run of ``WINDOW`` words that also starts earlier, in a document with a smaller id or
 further up in the same one, is a repeat, and each word that a repeat covers is removed. Repeats
 are judged on the texts as they came.
 
-A suffix tree over all documents would show the repeats as its internal nodes at a depth of
-``WINDOW`` words: the suffixes below such a node share a maximal repeat. The tree is never held
-as a whole:
+Only repeats of one length are looked for, so windows are compared by a hash of all their words
+and no suffix tree is needed. A suffix below stands for the window at its start:
 
 1. Suffixes that can't repeat are left out. Of the eight-word runs in each window the one with
    the smallest hash stands for it, and a window can only repeat if that run occurs twice.
-2. The other suffixes are dealt out by prefix. Frequent prefixes are made longer and rare ones
+2. The other suffixes are dealt out by the leading bits of their hash. Frequent prefixes are made longer and rare ones
    are taken together, by counts over all texts, until each group fits a task's memory.
-3. Each group builds its subtree as sorted suffixes. Edges are eight, eight and four words long
-   and are compared by 32-bit hashes, 96 bits for a whole window. Suffixes that agree on all
-   edges hang below the same deep node, and all but the first of them are repeats.
+3. Each group sorts its hashes. Edges are the eight, eight and four words of a window and have
+   32-bit hashes, 96 bits for a whole window. Of the suffixes that agree on all edges, all but
+   the first are repeats.
 
 Each task sends only the first of its equal suffixes, so a passage that a large share of all
 documents contains costs its group one entry per task.
@@ -226,7 +225,7 @@ class PrefixGroups:
 
 
 def _suffix_sender(groups: PrefixGroups):
-    """Send the first of equal suffixes to its subtree; the others are known repeats."""
+    """Send the first of equal suffixes to its group; the others are known repeats."""
 
     def run(batches):
         for rows in _texts(batches):
@@ -249,8 +248,8 @@ def _suffix_sender(groups: PrefixGroups):
     return run
 
 
-def _tree_builder(parts: int):
-    """Build one subtree; below each node at full depth all suffixes but the first are repeats."""
+def _window_comparer(parts: int):
+    """Compare the suffixes of one group; of equal ones all but the first are repeats."""
 
     def deep_nodes(table: pa.Table) -> pa.Table:
         own = ("docs", "starts", "texts")
@@ -332,7 +331,7 @@ def remove_repeats(
         by_doc.join(grams, "doc_id")
         .mapInArrow(_suffix_sender(groups), _BLOBS)
         .groupBy("part")
-        .applyInArrow(_tree_builder(parts), _BLOBS)
+        .applyInArrow(_window_comparer(parts), _BLOBS)
         .groupBy("part")
         .applyInArrow(_by_document, "doc_id long, starts binary, texts binary")
     )
