@@ -14,6 +14,7 @@ from staylens.llm import (
     quality,
     simhash_dedup,
     substring_dedup,
+    token_counts,
     url_filter,
     warc,
 )
@@ -77,3 +78,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return substring_dedup.remove_repeats(read_table(spark, source_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"))
