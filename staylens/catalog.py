@@ -17,8 +17,8 @@ from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
 from staylens.operators import approximate, corpus, identity, quality, risk
-from staylens.plans import jobs, metrics, reports
-from staylens.sources import feed
+from staylens.plans import coding, jobs, metrics, reports
+from staylens.sources import exports, feed
 from staylens.sources.sinks import publish, scratch_target
 from staylens.sources.tables import Tables
 
@@ -433,6 +433,19 @@ def refresh_encounters_from_feed(spark, source_dir, target: str | None = None):
     )
 
 
+# Coding exports ------------------------------------------------------------------
+def parse_diagnosis_exports(spark, source_dir):
+    return exports.parse_diagnosis_exports(Tables(spark, source_dir)["diagnosis_exports"])
+
+
+def load_diagnosis_exports(spark, source_dir, target: str | None = None):
+    """Take the exports into the diagnoses table; ``target`` keeps it with the ledger of judged exports."""
+    tables = Tables(spark, source_dir)
+    return coding.load_diagnosis_exports(
+        tables["diagnoses"], tables["diagnosis_exports"], target or scratch_target(spark, "diagnoses")
+    )
+
+
 # Sketches, identities and risk ---------------------------------------------------
 def approx_distinct_patients(spark, source_dir):
     return approximate.approx_distinct_patients(Tables(spark, source_dir)["encounters"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.session import write_stage
 from staylens.sources.contracts import TableContract
-from staylens.sources.feed import clean_line, csv_fields
+from staylens.sources.records import csv_records, file_pieces
 
 FIELD_COUNT = "(number of fields)"
 _INTEGER = r"^-?[0-9]+$"
@@ -29,28 +29,24 @@ class MissingColumnsError(ValueError):
 def read_csv(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
     """Read UTF-8 CSV (a byte-order mark is dropped) as strings, bound by header name.
 
-    A file's header is its first line that names all columns of the contract; where it is
-    repeated further down it is no record. ``_field_count_ok`` tells lines that have as many
-    fields as their header; the fields of other lines are NULL.
+    A file's header is its first record that names all columns of the contract; where it is
+    repeated further down it is no record. ``_field_count_ok`` tells records that have as many
+    fields as their header; the fields of other records are NULL.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place"),
-        csv_fields(clean_line(F.col("value"))).alias("_fields"),
-    ).where(F.col("value") != "")
-    is_header = F.size(F.array_except(F.array(*map(F.lit, contract.column_names)), "_fields")) == 0
+    records = csv_records(file_pieces(spark, path)).where(F.col("fields") != F.array(F.lit("")))
+    is_header = F.size(F.array_except(F.array(*map(F.lit, contract.column_names)), "fields")) == 0
     headers = write_stage(
-        lines.groupBy("_file").agg(F.min_by(F.when(is_header, F.col("_fields")), F.when(is_header, F.col("_place"))).alias("_header")),
+        records.groupBy("source").agg(F.min_by(F.when(is_header, F.col("fields")), F.when(is_header, F.col("place"))).alias("header")),
         "csv-headers",
     )
-    without = headers.where("_header IS NULL").first()
+    without = headers.where("header IS NULL").first()
     if without:
-        raise MissingColumnsError(f"{without['_file']} lacks some of the columns {contract.column_names}")
-    records = lines.join(headers, "_file").where("_fields <> _header")
-    complete = F.size("_fields") == F.size("_header")
-    position = {c: F.array_position("_header", c).cast("int") for c in contract.column_names}
+        raise MissingColumnsError(f"{without['source']} lacks some of the columns {contract.column_names}")
+    records = records.join(headers, "source").where("fields <> header")
+    complete = F.size("fields") == F.size("header")
+    position = {c: F.array_position("header", c).cast("int") for c in contract.column_names}
     return records.select(
-        *[F.when(complete, F.try_element_at("_fields", at)).alias(c) for c, at in position.items()],
+        *[F.when(complete, F.try_element_at("fields", at)).alias(c) for c, at in position.items()],
         complete.alias("_field_count_ok"),
     )
 
@@ -70,7 +66,7 @@ def apply_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
     """Typed columns plus ``_bad_columns``: the columns whose value did not convert.
 
     An empty value of a nullable non-string column becomes NULL; elsewhere an
-    empty or unparsable value is a violation. A line with a wrong number of
+    empty or unparsable value is a violation. A record with a wrong number of
     fields has one violation, ``FIELD_COUNT``.
     """
     typed, bad = [], []
@@ -87,7 +83,7 @@ def apply_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def conversion_violations(typed: DataFrame, table: str) -> DataFrame:
-    """Count of values that failed conversion, per column, and of lines with a wrong number of fields."""
+    """Count of values that failed conversion, per column, and of records with a wrong number of fields."""
     return (
         typed.select(F.explode("_bad_columns").alias("column_name"))
         .groupBy("column_name")
