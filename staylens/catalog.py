@@ -16,7 +16,7 @@ from staylens.operators.diagnoses import primary_diagnosis as _primary_diagnosis
 from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
-from staylens.operators import approximate, corpus, identity, quality, risk
+from staylens.operators import approximate, capacity, corpus, identity, outcomes, quality, risk
 from staylens.plans import coding, jobs, metrics, reports
 from staylens.sources import exports, feed
 from staylens.sources.sinks import publish, scratch_target
@@ -232,7 +232,7 @@ def department_diagnosis_readmission(spark, source_dir):
     """Readmission rate by department and primary code, straight from the sources."""
     tables = Tables(spark, source_dir)
     stays = episodes.distinct_stays(tables["encounters"])
-    flagged = episodes.with_readmission_any(stays.where(F.col("admit_date").isNotNull()))
+    flagged = episodes.with_readmission_any(stays)
     measured = episodes.with_stay_measures(flagged)
     coded = measured.join(_primary_diagnosis(stays, tables["diagnoses"]), "encounter_id")
     departments = single_version(tables["departments"], ["department_id"]).select("department_id", "department_name")
@@ -474,3 +474,24 @@ def care_episode_readmissions(spark, source_dir):
 
 def readmission_interval_distribution(spark, source_dir):
     return episodes.readmission_interval_distribution(_stays(spark, source_dir))
+
+
+# Capacity and outcomes -------------------------------------------------------------
+def bed_occupancy_monthly(spark, source_dir):
+    return capacity.bed_occupancy_monthly(_stays(spark, source_dir), Tables(spark, source_dir)["departments"])
+
+
+def long_stay_outliers(spark, source_dir):
+    return capacity.long_stay_outliers(_stays(spark, source_dir))
+
+
+def comorbidity_readmission_rates(spark, source_dir):
+    return outcomes.comorbidity_readmission_rates(_stays(spark, source_dir), Tables(spark, source_dir)["diagnoses"])
+
+
+def case_mix_adjusted_readmission(spark, source_dir):
+    return outcomes.case_mix_adjusted_readmission(_star(spark, source_dir).wide)
+
+
+def readmissions_hidden_by_duplicates(spark, source_dir):
+    return outcomes.readmissions_hidden_by_duplicates(_stays(spark, source_dir), patient_identity_clusters(spark, source_dir))

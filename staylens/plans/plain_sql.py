@@ -237,7 +237,6 @@ FROM p ORDER BY readmissions DESC, stays DESC, patient_id LIMIT 25
 
 DEPARTMENT_DIAGNOSIS_READMISSION_SQL = f"""
 WITH {STAYS_CTE},
-dated AS (SELECT * FROM stays WHERE admit_date IS NOT NULL),
 pr AS (
   SELECT encounter_id, count(*) AS n, max(icd10_code) AS c
   FROM (SELECT DISTINCT * FROM diagnoses WHERE is_primary) GROUP BY encounter_id),
@@ -247,9 +246,9 @@ f AS (
   SELECT s.encounter_id, s.department_id, CASE WHEN pr.n = 1 THEN pr.c END AS icd10_code,
     CASE WHEN s.discharge_date IS NOT NULL THEN 1 ELSE 0 END AS idx,
     CASE WHEN s.discharge_date IS NOT NULL AND EXISTS (
-      SELECT 1 FROM dated o WHERE o.patient_id = s.patient_id AND o.admit_date > s.discharge_date
+      SELECT 1 FROM stays o WHERE o.patient_id = s.patient_id AND o.admit_date > s.discharge_date
         AND o.admit_date <= s.discharge_date + 30) THEN 1 ELSE 0 END AS flag
-  FROM dated s LEFT JOIN pr USING (encounter_id))
+  FROM stays s LEFT JOIN pr USING (encounter_id))
 SELECT f.department_id, dep.department_name, icd10_code, sum(idx) AS index_discharges, sum(flag) AS readmissions,
   CASE WHEN sum(idx) > 0 THEN sum(flag) / sum(idx) END AS readmission_rate
 FROM f LEFT JOIN dep USING (department_id) GROUP BY ALL
