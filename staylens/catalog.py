@@ -7,6 +7,8 @@ a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
 from staylens.operators import approximate, capacity, corpus, identity, outcomes, quality, risk
-from staylens.plans import coding, jobs, metrics, reports
+from staylens.plans import coding, history, jobs, metrics, refresh, reports, star_refresh
+from staylens.session import write_stage
 from staylens.sources import exports, feed
-from staylens.sources.sinks import publish, scratch_target
+from staylens.sources.sinks import current_run, publish, scratch_target
 from staylens.sources.tables import Tables
 
 
@@ -433,6 +436,43 @@ def refresh_encounters_from_feed(spark, source_dir, target: str | None = None):
     )
 
 
+def refresh_star_from_feed(spark, source_dir, target: str | None = None):
+    """Bring the feed into the star under ``target``, which is published first if it isn't there."""
+    tables = Tables(spark, source_dir)
+    target = target or scratch_target(spark, "star")
+    if current_run(spark, target) is None:
+        star_refresh.publish_star(tables.sources(), target)
+    return star_refresh.refresh_star(tables.sources(), tables["encounter_feed"], target)
+
+
+def append_star_from_feed(spark, source_dir, target: str | None = None):
+    """Append the feed's new stays to the append-only star under ``target``, stored first if it isn't there."""
+    tables = Tables(spark, source_dir)
+    target = target or scratch_target(spark, "star-append")
+    if current_run(spark, target) is None:
+        jobs.build_star_insert_missing(tables.sources(), target)
+    stays = write_stage(refresh.refresh_encounters(tables["encounters"], tables["encounter_feed"]), "refreshed-stays")
+    return jobs.build_star_insert_missing({**tables.sources(), "encounters": stays.select(*refresh.ENCOUNTER_COLUMNS)}, target)
+
+
+def append_encounter_history(spark, source_dir, table: str | None = None, location: str | None = None):
+    """Bring the feed into the history table ``table``; by default a new one with a name of its own."""
+    tables = Tables(spark, source_dir)
+    table = table or f"encounter_history_{uuid4().hex}"
+    location = location or scratch_target(spark, table)
+    return history.append_encounter_history(tables["encounters"], tables["encounter_feed"], table, location)
+
+
+def restated_report_months(spark, source_dir):
+    tables = Tables(spark, source_dir)
+    return refresh.restated_report_months(tables["encounters"], tables["encounter_feed"])
+
+
+def feed_late_corrections(spark, source_dir):
+    tables = Tables(spark, source_dir)
+    return feed.feed_late_corrections(tables["encounters"], tables["encounter_feed"])
+
+
 # Coding exports ------------------------------------------------------------------
 def parse_diagnosis_exports(spark, source_dir):
     return exports.parse_diagnosis_exports(Tables(spark, source_dir)["diagnosis_exports"])

@@ -31,6 +31,12 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_of_key(key) -> Column:
+    """The date of an integer yyyymmdd; NULL stays NULL."""
+    key = col_(key)
+    return F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100).cast("int") % 100, key % 100)
+
+
 def month_start(d) -> Column:
     return F.trunc(col_(d), "month")
 

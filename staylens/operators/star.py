@@ -72,6 +72,17 @@ class StarOptions:
     readmission_days: int = 30
 
 
+def with_fact_columns(flagged: DataFrame) -> DataFrame:
+    """Add the date keys and the readmission count to keyed stays with their readmission flag."""
+    return flagged.withColumns(
+        {
+            "admit_date_key": date_key("admit_date"),
+            "discharge_date_key": date_key("discharge_date"),
+            "readmission_count_30d": F.col("readmission_30d_flag"),
+        }
+    )
+
+
 class StarBuilder:
     def __init__(self, sources: dict[str, DataFrame], options: StarOptions = StarOptions()):
         self.sources = sources
@@ -155,14 +166,7 @@ class StarBuilder:
     @cached_property
     def wide(self) -> DataFrame:
         """One row per fact stay with keys, measures, flags and attributes."""
-        flagged = self._with_flags(self.keyed)
-        return flagged.withColumns(
-            {
-                "admit_date_key": date_key("admit_date"),
-                "discharge_date_key": date_key("discharge_date"),
-                "readmission_count_30d": F.col("readmission_30d_flag"),
-            }
-        )
+        return with_fact_columns(self._with_flags(self.keyed))
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.functions.dates import date_of_key
 from staylens.operators import quality
 from staylens.operators.dimensions import dim_age_group
 from staylens.operators.episodes import with_readmission_any
@@ -161,11 +162,27 @@ def build_star_upsert(sources: dict[str, DataFrame], target: str) -> DataFrame:
     return spark.read.parquet(snapshot_path(target, run, "fact_encounter_outcomes"))
 
 
+def _with_stored_returns(new: DataFrame, stored: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Also flag new fact rows whose return is a stored stay that this run's source lacks.
+
+    Stays of the source count with the dates they have there, so a corrected stay isn't looked up by its old ones.
+    """
+    gone = stored.join(encounters.select("encounter_id").distinct(), "encounter_id", "left_anti")
+    days = new.select("encounter_id", "patient_key", "admit_date_key", "discharge_date_key", F.lit(True).alias("_new")).unionByName(
+        gone.select("encounter_id", "patient_key", "admit_date_key", "discharge_date_key", F.lit(False).alias("_new"))
+    )
+    dated = days.withColumns({c: date_of_key(f"{c}_key") for c in ("admit_date", "discharge_date")})
+    found = with_readmission_any(dated, patient="patient_key").where("_new AND readmission_30d_flag = 1").select("encounter_id", F.lit(1).alias("_found"))
+    flag = F.greatest("readmission_30d_flag", F.coalesce("_found", F.lit(0)))
+    return new.join(found, "encounter_id", "left").withColumns({"readmission_30d_flag": flag, "readmission_count_30d": flag}).select(*new.columns)
+
+
 def build_star_insert_missing(sources: dict[str, DataFrame], target: str) -> DataFrame:
     """Append-only job: add new members and fact rows, never change stored rows.
 
-    A stored fact row keeps its flag as written even when a later readmission
-    arrives. A second run on the same input adds nothing.
+    The sources may hold all stays or only new ones; a new stay's return is looked for among both and
+    the stored stays. A stored fact row keeps its flag as written even when a later readmission
+    arrives. Only new rows are written, and a second run on the same input adds none.
     """
     spark = sources["encounters"].sparkSession
     star = StarBuilder(sources)
@@ -177,22 +194,24 @@ def build_star_insert_missing(sources: dict[str, DataFrame], target: str) -> Dat
             stored = read_published(spark, target, name)
             new = insert_missing(stored, getattr(star, attr), keys).drop(key_name)
             top = stored.agg(F.max(key_name)).first()[0] or 0
-            new = assign_keys(new, keys, key_name, start_after=top).select(*stored.columns)
-            star.__dict__[attr] = reliable_checkpoint(stored.unionByName(new))
-        tables[name] = getattr(star, attr)
+            tables[name] = reliable_checkpoint(assign_keys(new, keys, key_name, start_after=top).select(*stored.columns))
+            star.__dict__[attr] = stored.unionByName(tables[name])
+        else:
+            tables[name] = getattr(star, attr)
     fresh = {
         "dim_age_group": (dim_age_group(spark), ["age_group_key"]),
         "dim_date": (star.dim_date_observed, ["date_value"]),
         "fact_encounter_outcomes": (star.fact_insert_missing(), ["encounter_id"]),
     }
     for name, (df, keys) in fresh.items():
+        tables[name] = df
         if has_previous:
             stored = read_published(spark, target, name)
-            tables[name] = stored.unionByName(insert_missing(stored, df.select(*stored.columns), keys))
-        else:
-            tables[name] = df
-    run = publish(tables, target, reset=True, order=list(tables))
-    return spark.read.parquet(snapshot_path(target, run, "fact_encounter_outcomes"))
+            tables[name] = insert_missing(stored, df.select(*stored.columns), keys)
+            if name == "fact_encounter_outcomes":
+                tables[name] = _with_stored_returns(tables[name], stored, sources["encounters"])
+    publish(tables, target, reset=True, order=list(tables), appended=list(tables) if has_previous else [])
+    return read_published(spark, target, "fact_encounter_outcomes")
 
 
 def refresh_encounters_from_feed(encounters: DataFrame, feed: DataFrame, target: str) -> DataFrame:
