@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,4 +68,28 @@ def write_stage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid4().hex}"
     df.write.parquet(folder)
+    if _recording is not None:
+        _recording.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+_recording: list[str] | None = None
+
+
+@contextmanager
+def recorded_stages() -> Iterator[list[str]]:
+    """Lists the folders that ``write_stage`` makes inside the block, for ``drop_stages``."""
+    global _recording
+    before, _recording = _recording, []
+    try:
+        yield _recording
+    finally:
+        _recording = before
+
+
+def drop_stages(spark: SparkSession, folders: list[str]) -> None:
+    """Delete recorded stage tables, once nothing reads them any more, and empty the list."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while folders:
+        path = hadoop.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
