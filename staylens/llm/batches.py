@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def cut(batches: Iterable[pa.RecordBatch], texts: int | str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of text, so that long texts don't add up in memory."""
+    for batch in batches:
+        for start, part in by_bytes(batch.column(texts), limit):
+            yield batch.slice(start, len(part))
+
+
 def by_bytes(texts: pa.Array, limit: int) -> Iterator[tuple[int, pa.Array]]:
     """(start, slice) of consecutive texts that hold at most ``limit`` bytes together.
 

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.batches import cut
+
 # Word positions that each seed reads, within a span of eight words.
 SEEDS = ((0, 1, 2, 4, 7), (0, 1, 3, 5, 7), (0, 2, 5, 6, 7), (0, 1, 5, 6, 7))
 SPAN = 8
@@ -191,7 +193,7 @@ def drop_contaminated(
     def without(shared):
         def run(batches):
             overlaps = shared.value.overlaps
-            for batch in batches:
+            for batch in cut(batches, place):
                 clean = [next(overlaps(t, min_words, min_share), None) is None for t in batch.column(place).to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 

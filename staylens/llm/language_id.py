@@ -26,7 +26,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.sampling import first_per_label
+from staylens.llm.batches import cut
+from staylens.llm.sampling import first_per_label, texts_of
 from staylens.session import write_stage
 
 UNDETERMINED = "und"
@@ -44,11 +45,12 @@ FAMILIES = {
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 COLUMNS = 1 << 12
 _CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and the other signs that count as parts of words, such as fractions and letter numbers.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text and _LETTER.search(text))
+    return any(m[0].isalpha() for m in _MAYBE_LETTER.finditer(text or ""))
 
 
 def trigram_profile(text: str) -> np.ndarray:
@@ -65,9 +67,7 @@ def trigram_profile(text: str) -> np.ndarray:
 def _training_profiles(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, features) of a bounded sample; ids are chosen before any text is read."""
     chosen = first_per_label(labelled, "lang", per_language)
-    # At most ``per_language`` ids of each language, so they are sent to the texts.
-    texts = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    texts = texts.where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    texts = texts_of(chosen, labelled, "lang").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
 
     def run(batches):
         for batch in batches:
@@ -162,7 +162,7 @@ def predict_languages(
 
     def run(batches):
         predict = shared.value.predict
-        for batch in batches:
+        for batch in cut(batches, "text"):
             found = [predict(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -182,20 +182,26 @@ def predict_languages(
 def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows whose language can't be told; all columns are returned.
 
-    Each row is judged where it lies, so rows that share an id don't affect each other. When no
-    row has a language to learn from, only texts that are NULL or have no letter are dropped.
+    Where the language is NULL the predicted one is filled in. Each row is judged where it lies, so rows
+    that share an id don't affect each other. When no row has a language to learn from, only texts that
+    are NULL or have no letter are dropped and the language stays NULL.
     """
     labelled = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     shared = docs.sparkSession.sparkContext.broadcast(train_language_model(labelled))
-    place = docs.columns.index(text_col)
+    place, lang_place = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches):
         model = shared.value
-        for batch in batches:
-            texts = batch.column(place).to_pylist()
-            told = [model.predict(t)[0] != UNDETERMINED if model.families else has_letter(t) for t in texts]
-            yield batch.filter(pa.array(told, pa.bool_()))
+        for batch in cut(batches, place):
+            batch = batch.filter(pa.array([has_letter(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+            texts, langs = (batch.column(p).to_pylist() for p in (place, lang_place))
+            if model.families:
+                langs = [model.predict(t)[0] if lang is None else lang for t, lang in zip(texts, langs)]
+            filled = pa.array(langs, batch.schema.field(lang_place).type)
+            yield pa.RecordBatch.from_arrays(
+                [filled if k == lang_place else c for k, c in enumerate(batch.columns)], names=batch.schema.names
+            )
 
     return docs.mapInArrow(run, docs.schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.language_id import held_out
-from staylens.llm.sampling import first_per_label
+from staylens.llm.sampling import first_per_label, texts_of
 
 _MARKS, _LENGTHS = 12, 8
 _SHAPES = _MARKS * _LENGTHS
@@ -104,7 +104,7 @@ def train_neighbour_model(
     are sent to the texts, which stay where they are.
     """
     chosen = first_per_label(docs.select("doc_id").join(labels, "doc_id"), "quality", per_label)
-    texts = docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    texts = texts_of(chosen, docs, "quality")
 
     def run(batches):
         for batch in batches:

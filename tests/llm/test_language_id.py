@@ -1,4 +1,4 @@
-from staylens.llm.language_id import UNDETERMINED, drop_undetermined, predict_languages
+from staylens.llm.language_id import UNDETERMINED, drop_undetermined, has_letter, predict_languages
 
 
 def test_held_out_languages_are_found(spark, sf001):
@@ -33,3 +33,7 @@ def test_unlabelled_texts_are_kept(spark):
     rows = [(1, "some words", None), (2, "ещё слова", None), (3, None, None), (4, "", None), (5, "12 !!", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {tuple(r) for r in drop_undetermined(docs).collect()} == set(rows[:2])
+
+
+def test_number_signs_are_no_letters():
+    assert not has_letter("½ 10² ① ⅷ _ !") and has_letter("½ a") and has_letter("10² ж") and not has_letter(None)
