@@ -9,11 +9,11 @@ and no suffix tree is needed. A suffix below stands for the window at its start:
 
 1. Suffixes that can't repeat are left out. Of the eight-word runs in each window the one with
    the smallest hash stands for it, and a window can only repeat if that run occurs twice.
-2. The other suffixes are dealt out by the leading bits of their hash. Frequent prefixes are made longer and rare ones
-   are taken together, by counts over all texts, until each group fits a task's memory.
-3. Each group sorts its hashes. Edges are the eight, eight and four words of a window and have
-   32-bit hashes, 96 bits for a whole window. Of the suffixes that agree on all edges, all but
-   the first are repeats.
+2. The other suffixes are dealt out by the leading bits of their hash. Frequent prefixes are made
+   longer and rare ones are taken together, by counts over all texts, until each group fits a task's
+   memory.
+3. Each group sorts its hashes, 96 bits that depend on every word of a window. So windows that begin
+   alike and go on differently are spread over all groups. Of equal suffixes all but the first are repeats.
 
 Each task sends only the first of its equal suffixes, so a passage that a large share of all
 documents contains costs its group one entry per task.
@@ -84,11 +84,14 @@ def window_grams(eight: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def window_edges(four: np.ndarray, eight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The three edges of each window: the first two in one number, then the last."""
+def window_hashes(four: np.ndarray, eight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """96 bits for each window, in two numbers that both depend on every word of it."""
     n = len(eight) - (WINDOW - _GRAM)
-    top = np.uint64(32)
-    return (eight[:n] >> top << top) | (eight[8 : 8 + n] >> top), (four[16 : 16 + n] >> top).astype(np.uint32)
+    high = _join(_join(eight[:n], eight[8 : 8 + n]), four[16 : 16 + n])
+    low = np.zeros(n, np.uint64)
+    for k in range(0, WINDOW, 4):
+        low = (low ^ four[k : k + n]) * np.uint64(0xFF51AFD7ED558CCD)
+    return high, (low >> np.uint64(32)).astype(np.uint32)
 
 
 def text_number(text: bytes) -> int:
@@ -163,8 +166,8 @@ def _gram_sender(parts: int):
         counts = np.zeros(1 << _PREFIX_BITS, np.int64)
         for rows in _texts(batches):
             docs, grams, repeated = [], [], []
-            for doc, _, _, eight in rows:
-                counts += np.bincount(eight >> np.uint64(64 - _PREFIX_BITS), minlength=len(counts))
+            for doc, _, four, eight in rows:
+                counts += np.bincount(window_hashes(four, eight)[0] >> np.uint64(64 - _PREFIX_BITS), minlength=len(counts))
                 own, ordered = np.unique(window_grams(eight)), np.sort(eight)
                 docs.append(np.full(len(own), doc))
                 grams.append(own)
@@ -218,7 +221,7 @@ class PrefixGroups:
         self.number = group + 1
 
     def of(self, high: np.ndarray) -> np.ndarray:
-        """The group of each suffix: longer prefixes read on in the second edge."""
+        """The group of each suffix: longer prefixes read on in the lower half."""
         prefix = (high >> np.uint64(64 - _PREFIX_BITS)).astype(np.int64)
         second = high & np.uint64(0xFFFFFFFF)
         return self.first[prefix] + (second >> (np.uint64(32) - self.more_bits[prefix])).astype(np.int64)
@@ -234,7 +237,7 @@ def _suffix_sender(groups: PrefixGroups):
                 wanted = np.sort(np.array(grams, np.int64).view(np.uint64))
                 own = window_grams(eight)
                 starts = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
-                high, low = window_edges(four, eight)
+                high, low = window_hashes(four, eight)
                 numbers = np.full(len(starts), text, np.uint32)
                 columns.append((high[starts], low[starts], np.full(len(starts), doc), starts, numbers))
             high, low, docs, starts, texts = map(np.concatenate, zip(*columns))

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from staylens.llm.substring_dedup import PrefixGroups, remove_repeats
+from staylens.llm.substring_dedup import WINDOW, PrefixGroups, remove_repeats, run_hashes, window_hashes
 
 
 def expected(rows):
@@ -56,3 +56,11 @@ def test_frequent_prefixes_get_longer():
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_both_window_hashes_depend_on_every_word():
+    words = [b"w%d" % i for i in range(WINDOW)]
+    whole = window_hashes(*run_hashes(words))
+    for place in range(WINDOW):
+        other = window_hashes(*run_hashes([*words[:place], b"other", *words[place + 1 :]]))
+        assert whole[0][0] != other[0][0] and whole[1][0] != other[1][0]
