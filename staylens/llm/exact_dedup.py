@@ -19,7 +19,7 @@ from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.session import write_stage
@@ -92,20 +92,34 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _plain_case(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", first_block: int = 256
+) -> DataFrame:
     """One row of ``docs`` for each set of equal texts, with all columns.
 
-    Rows are found again by id and text, so a row that only shares its id with a dropped one stays.
+    A first pass splits whole rows by the beginning of their text. Most are alone with it and stay
+    without being moved again; only the others go through all passes. These are found again by id
+    and text, so a row that only shares its id with a dropped one stays.
     """
-    decided = exact_duplicates(docs, id_col, text_col).groupBy("doc_id", "text_sha256", "kept").count()
+    head = _plain_case(F.substring(text_col, 1, first_block))
+    shared = write_stage(
+        docs.groupBy(head.alias("_head")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows"), "shared-beginnings"
+    )
+    split = write_stage(docs.join(shared, head == F.col("_head"), "left").withColumn("_head", F.col("_head").isNotNull()), "split-rows")
+    alone, together = (split.where(F.col("_head") == met).drop("_head") for met in (False, True))
+    decided = exact_duplicates(together, id_col, text_col).groupBy("doc_id", "text_sha256", "kept").count()
     several = write_stage(
         decided.where("NOT kept OR count > 1").select(
             F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("kept").alias("_kept")
         ),
         "repeated-texts",
     )
-    digest = F.sha2(F.translate(F.coalesce(docs[text_col], F.lit("")), ascii_uppercase, ascii_lowercase).cast("binary"), 256)
-    same = docs[id_col].cast("long").eqNullSafe(several["_id"]) & (digest == several["_digest"])
-    once = docs.join(several, same, "left_anti")
-    repeated = docs.join(several.where("_kept"), same, "left_semi").withColumn("_digest", digest)
-    return once.unionByName(repeated.dropDuplicates([id_col, "_digest"]).drop("_digest"))
+    digest = F.sha2(_plain_case(together[text_col]).cast("binary"), 256)
+    same = together[id_col].cast("long").eqNullSafe(several["_id"]) & (digest == several["_digest"])
+    once = together.join(several, same, "left_anti")
+    repeated = together.join(several.where("_kept"), same, "left_semi").withColumn("_digest", digest)
+    return alone.unionByName(once).unionByName(repeated.dropDuplicates([id_col, "_digest"]).drop("_digest"))
