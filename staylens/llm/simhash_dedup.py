@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.batches import cut
 from staylens.operators.components import connected_components
 from staylens.session import write_stage
 
@@ -65,7 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in cut(batches, "text"):
             fps = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(fps.view(np.int64))], names=["doc_id", "text_number", "fp"]
@@ -79,10 +80,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def variants(fps: DataFrame) -> DataFrame:
-    """(variant, fp): every fingerprint with its 196 variants.
+    """(variant, rest): the 196 variants of every fingerprint.
 
     The fingerprint is turned so that the left-out quarter comes first; its place in the key
-    then holds the quarter's number.
+    then holds the quarter's number. ``rest`` is what the key lacks of the fingerprint, the left-out
+    quarter and the place of the flipped bit, which takes less room in the shuffle.
     """
     quarters = F.explode(
         F.array(
@@ -97,12 +99,23 @@ def variants(fps: DataFrame) -> DataFrame:
             ]
         )
     ).alias("part")
-    flips = F.explode(F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(_REST)])).alias("flip")
+    flips = F.posexplode(F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(_REST)])).alias("place", "flip")
     key = (
         F.col("part.turned").bitwiseAND((1 << _REST) - 1).bitwiseXOR(F.col("flip"))
         .bitwiseOR(F.shiftleft(F.col("part.q"), _REST))
     )
-    return fps.select("fp", quarters).select("fp", "part", flips).select(key.alias("variant"), "fp")
+    rest = F.shiftrightunsigned("part.turned", _REST).bitwiseOR(F.shiftleft(F.col("place").cast("long"), _QUARTER))
+    return fps.select(quarters).select("part", flips).select(key.alias("variant"), rest.cast("int").alias("rest"))
+
+
+def fingerprints_of(variant: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The fingerprints that the variants were made from."""
+    bits, rest = variant.view(np.uint64), rest.astype(np.uint64)
+    place = rest >> np.uint64(_QUARTER)
+    flip = np.where(place > 0, np.uint64(1) << (np.maximum(place, 1) - np.uint64(1)), np.uint64(0))
+    turned = (rest << np.uint64(_REST)) | ((bits & np.uint64((1 << _REST) - 1)) ^ flip)
+    back = (bits >> np.uint64(_REST)) * np.uint64(_QUARTER)
+    return np.where(back > 0, (turned >> back) | (turned << ((np.uint64(64) - back) & np.uint64(63))), turned).view(np.int64)
 
 
 def _neighbours(codes: np.ndarray, fps: np.ndarray, flips: np.ndarray):
@@ -155,8 +168,9 @@ def _meet(batches):
         return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
     for batch in batches:
-        variant = np.concatenate([variant, batch.column(0).to_numpy()])
-        fp = np.concatenate([fp, batch.column(1).to_numpy()])
+        more = batch.column(0).to_numpy()
+        variant = np.concatenate([variant, more])
+        fp = np.concatenate([fp, fingerprints_of(more, batch.column(1).to_numpy())])
         if len(variant) < _CHUNK:
             continue
         cut = np.searchsorted(variant, variant[-1])
