@@ -29,11 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm.batches import cut
 from staylens.session import write_stage
 
 SEPARATOR = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 _NUMBERED_TOGETHER = 1_000_000
 # The published split pattern of the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,6 +96,20 @@ def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, length, capacity)]
 
 
+def _packed_ids(ids: bytes) -> bytes:
+    """Two bytes per id where all ids of a piece fit, else four as given."""
+    values = np.frombuffer(ids, "<u4")
+    return values.astype("<u2").tobytes() if values.max() < 1 << 16 else ids
+
+
+def _join_ids(batches):
+    """Each sequence's packed parts as one list of token ids."""
+    for batch in batches:
+        sequences = [[np.frombuffer(p["ids"], f"<u{len(p['ids']) // p['length']}") for p in parts] for parts in batch.column("parts").to_pylist()]
+        ids = pa.array([np.concatenate(parts).astype(np.int32) for parts in sequences], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), ids, batch.column("doc_ids")], names=["sequence_id", "ids", "doc_ids"])
+
+
 def tokenised_pieces(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -103,7 +118,7 @@ def tokenised_pieces(
     ranks_path: str | None = None,
     with_ids: bool = False,
 ) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, and the token ids on request.
+    """One row per piece: doc_id, piece, start, length, ids_crc32, and the packed token ids on request.
 
     ``ranks_path`` is the vocabulary's rank file, by default the byte-level one in the folder
     that TOKENIZER_DIR names. The tokenizer file lies beside it, with the ending ``.json``.
@@ -113,7 +128,7 @@ def tokenised_pieces(
 
     def run(batches):
         encode = encoder(path).encode
-        for batch in batches:
+        for batch in cut(batches, "text"):
             rows, ids = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 tokens = encode(text or "") + separator
@@ -121,17 +136,17 @@ def tokenised_pieces(
                     part = tokens[4 * start : 4 * (start + length)]
                     rows.append((doc, k, start, length, zlib.crc32(part)))
                     if with_ids:
-                        ids.append(np.frombuffer(part, "<i4"))
+                        ids.append(_packed_ids(part))
             columns = list(zip(*rows)) or [[]] * 5
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                arrays.append(pa.array(ids, pa.list_(pa.int32())))
+                arrays.append(pa.array(ids, pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, PIECES + (", ids array<int>" if with_ids else ""))
+    return texts.mapInArrow(run, PIECES + (", ids binary" if with_ids else ""))
 
 
 def fullest_fill(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -211,7 +226,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add sequence_id and offset to every piece; the places of a sequence have no gaps from 0.
 
     ``pieces`` has doc_id, piece, start, length and ids_crc32 and is read several times, so it
-    should be a stored table.
+    should be a stored table. Other columns are kept.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = {n: (rows, [r[0] for r in rows]) for n, rows in _places(plan_sequences(counts, capacity)).items()}
@@ -225,12 +240,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 sequences.append(sequence + (rank - start) // per)
                 offsets.append(offset + (rank - start) % per * length)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"],
+                [*batch.columns[:-1], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
+                names=[*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    ranked = _rank_by_length(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "rank")
-    return ranked.mapInArrow(run, PIECES + ", sequence_id long, offset long")
+    kept = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    ranked = _rank_by_length(pieces).select(*pieces.columns, "rank")
+    return ranked.mapInArrow(run, f"{kept}, sequence_id long, offset long")
 
 
 def pack_documents(
@@ -245,10 +261,23 @@ def pack_documents(
     return pack_pieces(pieces, capacity)
 
 
-def assemble_sequences(packed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids): the token ids of each sequence, from pieces that carry theirs."""
-    members = packed.select("doc_id", "piece", "sequence_id", "offset").join(
-        pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"]
+def packed_sequences(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacity: int = 2048,
+    ranks_path: str | None = None,
+) -> DataFrame:
+    """Whole documents as training sequences, one row each: sequence_id, ids, doc_ids.
+
+    ``ids`` are the token ids and ``doc_ids`` the documents they come from, in order. Pieces find their
+    places without their ids, which are fetched once by the number of their stored row.
+    """
+    pieces = tokenised_pieces(docs, id_col, text_col, capacity, ranks_path, with_ids=True)
+    pieces = write_stage(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
+    ordered = places.join(pieces.select("row", "doc_id", "length", "ids"), "row").groupBy("sequence_id").agg(parts)
+    return ordered.select("sequence_id", "parts", F.col("parts.doc_id").alias("doc_ids")).mapInArrow(
+        _join_ids, "sequence_id long, ids array<int>, doc_ids array<long>"
     )
-    ordered = members.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    return ordered.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from staylens.llm.packing import assemble_sequences, fullest_fill, pack_documents, pack_pieces, plan_sequences, tokenised_pieces
+from staylens.llm.packing import fullest_fill, pack_documents, packed_sequences, plan_sequences
 
 # Made-up texts that exercise white space, scripts and marker-like strings.
 ODD = [None, "", " ", "  a  b ", "a\n\nb", "a \n b\n", "it's  we'll\tgo", "ÀÉ ñ 漢字 🙂 x", "12 345,6 --- !!", " a  b", "a" * 5000]
@@ -71,11 +71,12 @@ def test_plan_places_every_piece_and_stays_short():
 
 def test_sequences_hold_the_ids_in_place(spark, prose):
     docs = spark.createDataFrame([(i, prose(i, 30 + i)) for i in range(20)], "doc_id long, text string")
-    pieces = tokenised_pieces(docs, capacity=256, with_ids=True).cache()
-    sequences = assemble_sequences(pack_pieces(pieces.drop("ids"), 256), pieces).collect()
+    sequences = packed_sequences(docs, capacity=256).collect()
     got = sorted(x for r in sequences for x in r.ids)
     assert got == sorted(x for i in range(20) for x in token_ids(prose(i, 30 + i)))
     assert all(len(r.ids) <= 256 for r in sequences)
+    whole = next(r for r in sequences if len(set(r.doc_ids)) > 1)
+    assert whole.ids[: len(token_ids(prose(whole.doc_ids[0], 30 + whole.doc_ids[0])))] == token_ids(prose(whole.doc_ids[0], 30 + whole.doc_ids[0]))
 
 
 def test_no_documents(spark):
