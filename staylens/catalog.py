@@ -7,6 +7,7 @@ a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from secrets import token_bytes
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
 from staylens.operators import approximate, capacity, corpus, identity, outcomes, quality, risk
-from staylens.plans import coding, history, jobs, metrics, refresh, reports, star_refresh
+from staylens.plans import coding, history, jobs, metrics, refresh, release, reports, star_refresh
 from staylens.session import write_stage
 from staylens.sources import exports, feed
 from staylens.sources.sinks import current_run, publish, scratch_target
@@ -357,6 +358,13 @@ def build_star_insert_missing(spark, source_dir, target: str | None = None):
     )
 
 
+def publish_deidentified_stays(spark, source_dir, target: str | None = None, secret: bytes | None = None):
+    """Write the stays without ids and true dates; without a secret a new one is drawn and not kept,
+    so the codes can't be linked with those of another release."""
+    wide = _star(spark, source_dir).wide
+    return release.publish_deidentified_stays(wide, secret or token_bytes(32), target or scratch_target(spark, "release"))
+
+
 # Replies and scripts ---------------------------------------------------------
 def response_text(spark, source_dir):
     return corpus.response_text(Tables(spark, source_dir)["agent_replies"])
