@@ -19,7 +19,7 @@ from staylens.operators.diagnoses import primary_diagnosis as _primary_diagnosis
 from staylens.operators.keys import assign_keys
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
-from staylens.operators import approximate, capacity, corpus, identity, outcomes, quality, risk
+from staylens.operators import approximate, capacity, corpus, identity, model_drift, outcomes, quality, risk
 from staylens.plans import coding, history, jobs, metrics, refresh, release, reports, star_refresh
 from staylens.session import write_stage
 from staylens.sources import exports, feed
@@ -378,6 +378,11 @@ def extract_sql(spark, source_dir):
     return corpus.extract_sql(response_text(spark, source_dir))
 
 
+def target_model_changes(spark, source_dir):
+    """Which columns each reply's model adds, removes or retypes against the reply before."""
+    return model_drift.target_model_changes(Tables(spark, source_dir)["agent_replies"], extract_sql(spark, source_dir))
+
+
 def generate_scripts_from_replies(spark, source_dir, target: str | None = None):
     """Write one script per successful reply and the failed replies with their
     error to separate tables; returns all replies with script or error."""
