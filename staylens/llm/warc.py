@@ -1,7 +1,7 @@
 """Web pages written as WARC archives and read back.
 
-The writer is deterministic: pages are cut into shards by ranges of their ids, each range about
-equally large in bytes, and sorted within their shard. A file is closed when its compressed
+The writer is deterministic: pages are put in the order of their ids and payloads and cut into shards
+of about equally many bytes, however their ids are spread and however many rows share one. A file is closed when its compressed
 size reaches the limit and the next one begins. Headers and digests are made anew from the
 payloads, each record is its own gzip member, and nothing depends on the clock or on the
 partitioning, so equal input gives equal files.
@@ -26,9 +26,11 @@ import hashlib
 import json
 from uuid import uuid4
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.session import write_stage
@@ -36,6 +38,7 @@ from staylens.session import write_stage
 MANIFEST = "manifest.json"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HEADER_BYTES = 500
 _DATE = "1970-01-01T00:00:00Z"
 
 
@@ -65,34 +68,46 @@ def _payload() -> Column:
     return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
 
 
-def revisits(pages: DataFrame, min_shared: int) -> DataFrame:
+def revisits(digests: DataFrame, min_shared: int) -> DataFrame:
     """(page_id, digest, refers_to) of the pages whose payload another page holds."""
-    payload = _payload()
-    digests = write_stage(
-        pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
-        .where(F.col("bytes") >= min_shared)
-        .drop("bytes"),
-        "payload-digests",
-    )
+    digests = digests.where(F.col("bytes") >= min_shared).select("page_id", "digest")
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages"))
     shared = write_stage(shared.where("pages > 1").drop("pages"), "shared-payloads")
     others = digests.join(shared, "digest").where("page_id IS NULL OR page_id <> refers_to")
     return others.where("refers_to IS NOT NULL").select("page_id", "digest", "refers_to").distinct()
 
 
-def _shards(pages: DataFrame, shard_bytes: int, blocks: int = 10_000) -> DataFrame:
-    """(block, shard): id ranges gathered into shards of about equal size in bytes."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(((high or 0) - (low or 0)) // blocks + 1, 1)
-    pages = pages.withColumn("block", F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0)).cast("int"))
-    sizes = pages.groupBy("block").agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).collect()
-    total, rows = 0, []
-    for block, size in sorted(sizes):
-        rows.append((block, total // shard_bytes))
-        total += size
-    shards = pages.sparkSession.createDataFrame(rows, "block int, shard int")
-    # At most ``blocks`` rows, so every task can hold them and the pages stay where they are.
-    return pages.join(F.broadcast(shards), "block").drop("block")
+def _place() -> Column:
+    """Text that sorts pages by id, those without one first, and then by payload."""
+    # With its sign bit turned over an id sorts as its hexadecimal digits do.
+    digits = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(digits, F.lit("")), F.substring("digest", 1, 8))
+
+
+def shard_starts(digests: DataFrame, shard_bytes: int) -> list[str]:
+    """The first place of each shard, one for every ``shard_bytes`` of payloads in their order.
+
+    Running totals are exact, so the cuts depend on the pages alone.
+    """
+    sizes = digests.select(_place().alias("place"), (F.col("bytes") + _HEADER_BYTES).alias("bytes"))
+    ranges = write_stage(sizes.repartitionByRange("place").withColumn("range", F.spark_partition_id()), "page-sizes")
+    before, offsets = 0, []
+    for number, size in sorted(ranges.groupBy("range").agg(F.sum("bytes")).collect()):
+        offsets.append((number, before))
+        before += size
+    offsets = digests.sparkSession.createDataFrame(offsets, "range int, before long")
+    total = F.col("before") + F.sum("bytes").over(Window.partitionBy("range").orderBy("place"))
+    shards = ranges.join(F.broadcast(offsets), "range").select("place", F.floor(total / shard_bytes).alias("shard"))
+    return sorted(r.place for r in shards.groupBy("shard").agg(F.min("place").alias("place")).collect())
+
+
+def _shard_of(starts: list[str]):
+    firsts = np.array(starts, "S24")
+
+    def find(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(firsts, places.to_numpy().astype("S24"), side="right") - 1)
+
+    return F.pandas_udf(find, "int")
 
 
 def _writer(temporary: str, file_bytes: int):
@@ -131,22 +146,27 @@ def write_archives(
     target: str,
     min_shared: int = 1000,
     shard_bytes: int = 256 << 20,
-    file_bytes: int = 1 << 30,
+    file_bytes: int = 32 << 20,
 ) -> None:
     """Write page_id, url and html as WARC files under ``target``, a new folder on shared storage."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     temporary = f"{target}/_temporary-{uuid4().hex}"
     system, folder = FileSystem.from_uri(target)
     system.create_dir(f"{folder}{temporary[len(target):]}", recursive=True)
+    payload = _payload()
+    pages = pages.withColumn("digest", F.sha1(payload))
+    digests = write_stage(pages.select("page_id", "digest", F.octet_length(payload).alias("bytes")), "payload-digests")
+    shared = write_stage(revisits(digests, min_shared), "revisits")
+    starts = shard_starts(digests, shard_bytes)
     # The digest is part of the key because rows that repeat an id may differ in their html.
-    shared = write_stage(revisits(pages, min_shared), "revisits")
-    dealt_pages = _shards(pages, shard_bytes)
-    same = dealt_pages["page_id"].eqNullSafe(shared["page_id"]) & (F.sha1(_payload()) == shared["digest"])
+    same = pages["page_id"].eqNullSafe(shared["page_id"]) & (pages["digest"] == shared["digest"])
     dealt = (
-        dealt_pages.join(shared, same, "left")
-        .select("shard", dealt_pages["page_id"], "url", _payload().alias("payload"), "refers_to")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "page_id", "url", "payload")
+        pages.join(shared, same, "left")
+        .select(pages["page_id"], pages["digest"], "url", payload.alias("payload"), "refers_to")
+        .withColumn("place", _place())
+        .withColumn("shard", _shard_of(starts)("place"))
+        .repartition(max(len(starts), 1), "shard")
+        .sortWithinPartitions("shard", "place", "url", "payload")
     )
     files = write_stage(
         dealt.mapInArrow(_writer(temporary, file_bytes), "name string, written string, records long, bytes long"),

@@ -48,3 +48,18 @@ def test_pages_that_share_an_id_are_judged_by_their_payload(spark, tmp_path):
     want = [(1, digests[0], "revisit", 2), (1, digests[1], "response", None), (2, digests[0], "response", None)]
     want += [(None, digests[1], "revisit", 1), (None, digests[2], "response", None)]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_shards_are_equally_large_however_ids_are_spread(spark, tmp_path, prose):
+    pages = [(i, None, prose(i, 200)) for i in range(300)]
+    schema = "page_id long, url string, html string"
+    plain, distant, crowded = (str(tmp_path / name) for name in ("plain", "distant", "crowded"))
+    write_archives(spark.createDataFrame(pages, schema), plain, shard_bytes=50_000)
+    write_archives(spark.createDataFrame(pages + [(10**12, None, ""), (-(10**12), None, "")], schema), distant, shard_bytes=50_000)
+    assert len(contents(distant)) == len(contents(plain)) > 8
+    # A third of the pages share one id and a third have none.
+    pages = [(7 if i % 3 == 0 else None if i % 3 == 1 else i, url, html) for i, url, html in pages]
+    write_archives(spark.createDataFrame(pages, schema), crowded, shard_bytes=50_000)
+    assert abs(len(contents(crowded)) - len(contents(plain))) < 2
+    sizes = [len(gzip.decompress(data)) for name, data in contents(crowded).items() if name.endswith(".gz")]
+    assert max(sizes) < 70_000 and read_archives(spark, crowded).count() == 300
