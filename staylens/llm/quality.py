@@ -1,9 +1,10 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
 Texts are described by how often each word shape occurs: case, length, attached symbols, whether
-the word repeats the one before it, and which shapes follow each other. Logarithmic counts are
-weighted by how rare a term is, and a truncated singular value decomposition turns them into
-short vectors. The labelled vectors are sent to all tasks; every document is compared with all of
+the word repeats the one before it, and which shapes follow each other; and by the words
+themselves, hashed to a fixed number of columns. Logarithmic counts are weighted by how rare a term
+is, words and shapes as a whole by fixed shares, and a truncated singular value decomposition turns
+them into short vectors. The labelled vectors are sent to all tasks; every document is compared with all of
 them by exact cosine products, a block of documents at a time, and the labels of its nearest
 neighbours vote with their similarity as weight.
 
@@ -28,14 +29,19 @@ from staylens.llm.sampling import first_per_label, texts_of
 
 _MARKS, _LENGTHS = 12, 8
 _SHAPES = _MARKS * _LENGTHS
-TERMS = 2 * _SHAPES + _MARKS * _MARKS
+_SHAPE_TERMS = 2 * _SHAPES + _MARKS * _MARKS
+_WORDS = 1024
+TERMS = _SHAPE_TERMS + _WORDS
+# Length of the word part of a vector before the decomposition; that of the shape part is 1.
+_WORD_SHARE = 0.5
 _CACHED_WORDS = 400_000
 _BLOCK = 512
 _EDGES = re.compile(r"^[\W_]*|[\W_]*$")
 
 
 class _Shapes(dict):
-    """Shape number of a word in the low bits and a checksum of the word above them."""
+    """Shape number of a word in the low bits, a checksum of the word above them, and on top its
+    column, which doesn't depend on case or attached symbols."""
 
     def __missing__(self, word: str) -> int:
         core = _EDGES.sub("", word)
@@ -43,7 +49,8 @@ class _Shapes(dict):
         extra = len(word) - len(core)
         symbols = 0 if not extra else 1 if extra == 1 and word[-1] in ".,;:!?" else 2
         shape = (case * 3 + symbols) * _LENGTHS + min(len(core) // 2, _LENGTHS - 1)
-        value = zlib.crc32(word.lower().encode("utf-8", "replace")) << 8 | shape
+        column, word_sum = (zlib.crc32(w.lower().encode("utf-8", "replace")) for w in (core, word))
+        value = column % _WORDS << 40 | word_sum << 8 | shape
         if len(self) < _CACHED_WORDS:
             self[word] = value
         return value
@@ -53,7 +60,7 @@ _SHAPE_OF = _Shapes()
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """Counts of shapes, of shapes that repeat the word before, and of neighbouring shapes."""
+    """Counts of shapes, of shapes that repeat the word before, of neighbouring shapes and of words."""
     words = (text or "").split()
     values = np.fromiter(map(_SHAPE_OF.__getitem__, words), np.int64, len(words))
     shapes, marks = values & 0xFF, (values & 0xFF) // _LENGTHS
@@ -61,7 +68,7 @@ def term_counts(text: str | None) -> np.ndarray:
     counts = np.bincount(shapes, minlength=2 * _SHAPES)
     counts[:] += np.bincount(shapes[again] + _SHAPES, minlength=2 * _SHAPES)
     pairs = np.bincount(marks[:-1] * _MARKS + marks[1:], minlength=_MARKS * _MARKS)
-    return np.concatenate([counts, pairs]).astype(np.float64)
+    return np.concatenate([counts, pairs, np.bincount(values >> 40, minlength=_WORDS)]).astype(np.float64)
 
 
 class NeighbourModel:
@@ -71,14 +78,18 @@ class NeighbourModel:
         self.labels, self.neighbours = labels.astype(np.float32), min(neighbours, len(labels))
         seen = (counts > 0).sum(0)
         self.rarity = np.log((1 + len(counts)) / (1 + seen)) + 1
-        _, _, axes = np.linalg.svd(self._weighted(counts), full_matrices=False)
-        self.axes = axes[:dimensions].T
+        weighted = self._weighted(counts)
+        # The right singular vectors, from the small matrix of products between terms.
+        self.axes = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1][:, :dimensions]
         self.vectors = self.project(counts)
 
     def _weighted(self, counts: np.ndarray) -> np.ndarray:
         """Frequencies on a logarithmic scale, so that a text's length doesn't matter."""
         shares = counts / np.maximum(counts[:, :_SHAPES].sum(1, keepdims=True), 1)
-        return np.log1p(1000 * shares) * self.rarity
+        weighted = np.log1p(1000 * shares) * self.rarity
+        for part, length in ((weighted[:, :_SHAPE_TERMS], 1), (weighted[:, _SHAPE_TERMS:], _WORD_SHARE)):
+            part *= length / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+        return weighted
 
     def project(self, counts: np.ndarray) -> np.ndarray:
         latent = self._weighted(counts) @ self.axes
