@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staylens import catalog
 from staylens.sources.tables import Tables
-from staylens.streaming.feed_stream import FeedStream
+from staylens.streaming.feed_stream import FeedStream, flags_for
 from tests.conftest import data_path, rows_of_spark
 
 
@@ -25,3 +25,19 @@ def test_a_delivery_may_arrive_in_parts(spark):
         (job.quarantine(), catalog.quarantine_feed_lines(spark, source)),
     ):
         assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_the_base_table_is_read_for_the_first_batch_only(spark):
+    """Later batches and the results start from the stored snapshot, so their cost follows the feed."""
+    source, work = data_path("odd"), tempfile.mkdtemp(prefix="staylens-stream-")
+    tables = Tables(spark, source)
+    feed = tables["encounter_feed"].withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+    last = feed.agg(F.max("arrived_at")).first()[0]
+    batches = (tables["encounters"], F.col("arrived_at") < last), (tables["encounters"].where("false"), F.col("arrived_at") == last)
+    for part, (encounters, landed) in enumerate(batches):
+        feed.where(landed).write.parquet(f"{work}/landing/{part}")
+        job = FeedStream(spark, encounters, f"{work}/state")
+        job.start(f"{work}/landing", f"{work}/checkpoint").awaitTermination()
+    state = catalog.refresh_encounters_from_feed(spark, source)
+    for got, want in ((job.state(), state), (job.flags(), flags_for(state))):
+        assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
