@@ -29,7 +29,9 @@ while the touched ids are few enough to broadcast.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,15 +164,16 @@ class FeedStream:
             .drop("_first")
         )
         good = classified.where(F.col("reason").isNull()).join(first, DELIVERY, "left_semi")
-        changes = _write_batch(latest_per_stay(good), target, "changes", batch_id)
-        _write_batch(summary, target, "quality", batch_id)
-        _write_batch(
-            classified.where(F.col("reason").isNotNull()).select(*DELIVERY, "line_no", "reason", "line"),
-            target,
-            "quarantine",
-            batch_id,
-        )
-        self._revise_flags(changes, batch_id)
+        bad = classified.where(F.col("reason").isNotNull()).select(*DELIVERY, "line_no", "reason", "line")
+        # Small jobs leave most of the cluster idle, so those that don't need each other run side by side.
+        with ThreadPoolExecutor() as pool:
+            side = [
+                pool.submit(inheritable_thread_target(spark)(_write_batch), df, target, part, batch_id)
+                for df, part in ((summary, "quality"), (bad, "quarantine"))
+            ]
+            self._revise_flags(_write_batch(latest_per_stay(good), target, "changes", batch_id), batch_id)
+        for write in side:
+            write.result()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             # Bound the cost of reading the state: fold everything so far into one snapshot.
             _write_batch(current_state(spark, target, batch_id + 1), target, "compacted", batch_id)

@@ -1,11 +1,13 @@
 """The feed stream with deliveries that arrive in several parts."""
 
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
 from staylens import catalog
 from staylens.sources.tables import Tables
+from staylens.streaming import feed_stream
 from staylens.streaming.feed_stream import FeedStream, flags_for
 from tests.conftest import data_path, rows_of_spark
 
@@ -41,3 +43,25 @@ def test_the_base_table_is_read_for_the_first_batch_only(spark):
     state = catalog.refresh_encounters_from_feed(spark, source)
     for got, want in ((job.state(), state), (job.flags(), flags_for(state))):
         assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_delivery_figures_do_not_hold_up_the_state(spark, monkeypatch):
+    """The changed stays are written while the figures of the deliveries are still being worked out."""
+    source, work = data_path("odd"), tempfile.mkdtemp(prefix="staylens-stream-")
+    tables = Tables(spark, source)
+    feed = tables["encounter_feed"].withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
+    write, begun, overlapped = feed_stream._write_batch, threading.Event(), []
+
+    def watched(df, target, part, batch_id):
+        if part == "quality":
+            begun.set()
+        if part == "changes":
+            overlapped.append(begun.wait(timeout=30))
+        return write(df, target, part, batch_id)
+
+    monkeypatch.setattr(feed_stream, "_write_batch", watched)
+    job = FeedStream(spark, tables["encounters"], f"{work}/state")
+    job.process_batch(feed, 0)
+    assert overlapped == [True]
+    want = catalog.feed_delivery_summary(spark, source)
+    assert rows_of_spark(job.quality().select(*want.columns)) == rows_of_spark(want)
