@@ -112,7 +112,7 @@ def _snapshot_and_changes(spark: SparkSession, target: str, before_batch: int |
 def _last_written(rows: DataFrame) -> DataFrame:
     """Per stay the row with the largest order key."""
     order = F.struct("last_arrived_at", "last_file", "last_line_no")
-    return rows.groupBy("encounter_id").agg(F.max_by(F.struct(*STATE_COLUMNS), order).alias("_r")).select("_r.*")
+    return rows.groupBy("encounter_id").agg(F.max_by(F.struct(*rows.columns), order).alias("_r")).select("_r.*")
 
 
 def current_state(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
@@ -191,7 +191,8 @@ class FeedStream:
         touched = _write_batch(touched.distinct(), self.target, "patients", batch_id)
         # A stay may have moved to or from a touched patient since the snapshot: the last row decides.
         rows = rows.unionByName(snapshot.join(touched, "patient_id", "left_semi").select(*STATE_COLUMNS))
-        state = _last_written(rows).join(touched, "patient_id", "left_semi")
+        needed = rows.select("encounter_id", "patient_id", "admit_date", "discharge_date", "last_file", "last_arrived_at", "last_line_no")
+        state = _last_written(needed).join(touched, "patient_id", "left_semi")
         _write_batch(flags_for(state), self.target, "flags", batch_id)
 
     def _whole_deliveries(self, batch_id: int) -> DataFrame:
