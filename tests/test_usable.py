@@ -3,6 +3,7 @@
 import pytest
 
 from staylens.operators.diagnoses import primary_rows
+from staylens.operators.episodes import with_readmission_any
 from staylens.operators.star import StarBuilder, StarOptions
 from staylens.operators.usable import single_version
 from staylens.sources.contracts import CONTRACTS, SOURCE_TABLES
@@ -42,3 +43,16 @@ def test_readmissions_do_not_attach_the_diagnoses_again(spark, output):
     made = getattr(StarBuilder(sources, StarOptions()), output)
     plan = (made() if callable(made) else made)._jdf.queryExecution().optimizedPlan().toString()
     assert len([line for line in plan.splitlines() if "max(icd10_code" in line]) == 1
+
+
+def test_readmission_days_are_not_collected_in_a_hash_table(spark):
+    # Made-up stays: one patient with repeated days, before 1970 too, and one without a discharge.
+    rows = [("a", "1969-12-01", "1969-12-05"), ("a", "1969-12-01", "1969-12-05"), ("a", "1970-01-04", "1970-01-04"), ("a", "1970-02-03", None), ("b", "1970-01-05", None)]
+    stays = spark.createDataFrame(rows, "patient_id string, admit string, discharge string").selectExpr(
+        "patient_id", "date(admit) AS admit_date", "date(discharge) AS discharge_date"
+    )
+    flagged = with_readmission_any(stays)
+    got = flagged.selectExpr("patient_id", "string(admit_date)", "string(first_readmit_date)", "readmission_30d_flag").collect()
+    want = [("a", "1969-12-01", "1970-01-04", 1)] * 2 + [("a", "1970-01-04", "1970-02-03", 1), ("a", "1970-02-03", None, 0), ("b", "1970-01-05", None, 0)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert not [line for line in _plan(flagged) if "HashAggregate" in line]
