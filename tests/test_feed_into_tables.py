@@ -158,3 +158,11 @@ def test_restated_months_equal_counting_each_state(spark, tables):
     found = {(r.discharge_month, r.facility_id): [r.discharges_before, r.discharges_after, r.readmissions_before, r.readmissions_after] for r in got}
     assert found == counts
     assert all(r.restated == (c[0] != c[1] or c[2] != c[3]) for r in got for c in [counts[r.discharge_month, r.facility_id]])
+
+
+def test_stored_stays_are_left_out_before_lookups(spark, tables):
+    star = StarBuilder(tables.sources())
+    every = star.fact_insert_missing().persist()
+    stored = every.where("crc32(encounter_id) % 3 > 0").persist()
+    new = star.fact_insert_missing(stored)
+    assert not stored.isEmpty() and same(new, every.join(stored, "encounter_id", "left_anti"))
