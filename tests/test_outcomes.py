@@ -1,13 +1,14 @@
 """Capacity and outcome studies equal their plain statements."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from staylens import catalog
 from staylens.operators import outcome_sql as ref
 from staylens.operators.episodes import distinct_stays
-from staylens.operators.outcomes import readmissions_hidden_by_duplicates
+from staylens.operators.outcomes import comorbidity_readmission_rates, readmissions_hidden_by_duplicates
 from staylens.plans import plain_sql as report_sql
 from staylens.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_path, duck
@@ -57,3 +58,14 @@ def test_hidden_readmissions_of_dense_histories(spark):
     clusters = spark.createDataFrame(list(cluster_of.items()), "patient_id string, cluster_id string")
     got = readmissions_hidden_by_duplicates(stays, clusters)
     assert sorted(map(tuple, got.collect())) == sorted(hidden(stays.collect(), cluster_of))
+
+
+def test_secondary_codes_take_one_shuffle(spark):
+    # Made-up stay with a repeated secondary code.
+    stays = spark.createDataFrame([("E1", "P1", dt.date(2024, 1, 1), dt.date(2024, 1, 2))], "encounter_id string, patient_id string, admit_date date, discharge_date date")
+    rows = [("E1", 1, "A", None, True), ("E1", 2, "B", None, False), ("E1", 3, "B", None, False), ("E1", 4, "A", None, False)]
+    diagnoses = spark.createDataFrame(rows, "encounter_id string, diagnosis_sequence int, icd10_code string, diagnosis_description string, is_primary boolean")
+    rates = comorbidity_readmission_rates(stays, diagnoses)
+    assert list(map(tuple, rates.collect())) == [("A", "B", 1, 0, 0.0, 0, None)]
+    plan = rates._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[encounter_id#\d+, ", plan)
