@@ -166,3 +166,14 @@ def test_stored_stays_are_left_out_before_lookups(spark, tables):
     stored = every.where("crc32(encounter_id) % 3 > 0").persist()
     new = star.fact_insert_missing(stored)
     assert not stored.isEmpty() and same(new, every.join(stored, "encounter_id", "left_anti"))
+
+
+def test_refresh_writes_the_state_of_stays_once(spark, tables, monkeypatch):
+    sources, feed = tables.sources(), tables["encounter_feed"]
+    target, stored = tempfile.mkdtemp(prefix="staylens-star-"), []
+    star_refresh.publish_star(sources, target)
+    write = star_refresh.write_stage
+    monkeypatch.setattr(star_refresh, "write_stage", lambda df, name: stored.append(set(df.columns)) or write(df, name))
+    star_refresh.refresh_star(sources, feed, target)
+    assert stored and set(refresh.STATE_COLUMNS) not in stored
+    assert set(read_published(spark, target, "encounters_state").columns) == set(refresh.STATE_COLUMNS)
