@@ -2,16 +2,12 @@
 
 Features are known at discharge: age band, gender, insurance, department
 type, length of stay, discharge month, and the number of the patient's
-admissions in the year before this one. The prior-admission count uses the
-same block-partitioned stream as the readmission rule, so a patient with a
-huge history never lands in one task. The model is Spark ML's logistic
+admissions in the year before this one. The model is Spark ML's logistic
 regression, trained and applied as distributed DataFrame stages.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,37 +15,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import date_bucket, day_number
-from staylens.session import reliable_checkpoint
+from staylens.functions.dates import day_number
+from staylens.session import write_stage
 
 CATEGORICAL = ("age_group", "gender", "insurance_type", "department_type")
 
 
-def with_prior_admissions(stays: DataFrame, days: int = 365, block_days: int = 366) -> DataFrame:
-    """Add ``prior_admissions``: admissions of the same patient in [admit - days, admit)."""
-    reach = math.ceil(days / block_days)
-    probes = stays.withColumns(
-        {"_day": day_number("admit_date"), "_kind": F.lit(1), "_blk": F.coalesce(date_bucket("admit_date", block_days), F.lit(0))}
-    )
-    blk = date_bucket("admit_date", block_days)
-    admits = stays.where(F.col("admit_date").isNotNull()).select(
-        "patient_id",
-        day_number("admit_date").alias("_day"),
-        F.lit(0).alias("_kind"),
-        F.explode(F.sequence(blk, blk + F.lit(reach))).alias("_blk"),
-    )
-    merged = probes.unionByName(admits, allowMissingColumns=True)
-    window = Window.partitionBy("patient_id", "_blk").orderBy("_day").rangeBetween(-days, -1)
-    count = F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(window)
-    return (
-        merged.withColumn("prior_admissions", F.coalesce(count, F.lit(0)))
-        .where("_kind = 1")
-        .drop("_day", "_kind", "_blk")
+def with_prior_admissions(stays: DataFrame, days: int = 365) -> DataFrame:
+    """Add ``prior_admissions``: admissions of the same patient in [admit - days, admit).
+
+    The number depends on the patient and the day alone. So admissions are first counted per day,
+    and the window then holds one row per day and not one per stay.
+    """
+    by_day = stays.where(F.col("admit_date").isNotNull()).groupBy("patient_id", "admit_date").agg(F.count(F.lit(1)).alias("_admissions"))
+    year = Window.partitionBy("patient_id").orderBy(day_number("admit_date")).rangeBetween(-days, -1)
+    before = by_day.select(
+        F.col("patient_id").alias("_patient"), F.col("admit_date").alias("_day"), F.sum("_admissions").over(year).alias("_before")
     )
+    joined = stays.join(before, F.col("patient_id").eqNullSafe(F.col("_patient")) & (F.col("admit_date") == F.col("_day")), "left")
+    return joined.withColumn("prior_admissions", F.coalesce("_before", F.lit(0))).drop("_patient", "_day", "_before")
 
 
 def risk_features(wide: DataFrame) -> DataFrame:
-    rows = with_prior_admissions(wide.where(F.col("discharge_date").isNotNull()))
+    discharged = wide.where(F.col("discharge_date").isNotNull()).select(
+        "encounter_id", "patient_id", "admit_date", "discharge_date", *CATEGORICAL, "length_of_stay_days", "readmission_30d_flag"
+    )
+    # Stored once, as stays are read both to count admissions and to receive the counts.
+    rows = with_prior_admissions(write_stage(discharged, "discharged-stays"))
     return rows.select(
         "encounter_id",
         "discharge_date",
@@ -65,11 +57,11 @@ def readmission_risk_scores(
     wide: DataFrame, train_before: str = "2025-07-01", score_from: str = "2025-07-01", score_to: str = "2025-11-30"
 ) -> DataFrame:
     # Materialised once: the optimizer's iterations reread it many times.
-    features = reliable_checkpoint(risk_features(wide))
+    features = write_stage(risk_features(wide), "risk-features")
     d = F.col("discharge_date")
     train = features.where(d < F.lit(train_before).cast("date"))
     score = features.where((d >= F.lit(score_from).cast("date")) & (d <= F.lit(score_to).cast("date")))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(
         VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["los_log", "prior_log"], outputCol="features")

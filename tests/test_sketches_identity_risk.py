@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 
 from staylens import catalog
 from tests.conftest import duck
@@ -119,3 +120,31 @@ def test_identity_long_chain(spark):
     got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in patient_identity_clusters(df).collect()}
     assert len(got) == 300
     assert set(got.values()) == {("P0000", 300)}
+
+
+def test_prior_admissions_equal_counting_by_hand(spark):
+    from staylens.operators.risk import with_prior_admissions
+
+    days = [0, 0, 1, 364, 365, 366, 366, 731, None]
+    rows = [(f"{p}{i}", p, d) for p in ("a", "b", None) for i, d in enumerate(days if p != "b" else days[3:])]
+    stays = spark.createDataFrame(rows, "encounter_id string, patient_id string, d int").selectExpr("*", "date_add(DATE'2024-01-01', d) AS admit_date")
+    got = {r.encounter_id: r.prior_admissions for r in with_prior_admissions(stays).collect()}
+    assert got == {e: sum(q == p and None not in (d, x) and 1 <= d - x <= 365 for _, q, x in rows) for e, p, d in rows}
+
+
+def test_risk_features_compute_their_stays_once(spark):
+    from staylens.operators.risk import CATEGORICAL, risk_features
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(stay):
+        read.add(1)
+        return stay
+
+    stays = spark.range(50).select(
+        F.udf(seen)(F.col("id").cast("string")).alias("encounter_id"), F.lit("p").alias("patient_id"), *[F.lit("x").alias(c) for c in CATEGORICAL],
+        F.expr("date_add(DATE'2024-01-01', int(id))").alias("admit_date"), F.expr("date_add(DATE'2024-01-02', int(id))").alias("discharge_date"),
+        F.lit(1).alias("length_of_stay_days"), F.lit(1).alias("readmission_30d_flag"),
+    )
+    assert len(risk_features(stays).collect()) == 50
+    assert read.value == 50
